@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,6 +62,9 @@ def run_stream(
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink table (without its ``batch_id``), or an empty table before the first batch."""
-    if not os.path.exists(path) and "://" not in path:
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
