@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.partitioning import spread
+
 SEED = 42
 
 

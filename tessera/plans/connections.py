@@ -16,12 +16,12 @@ from tessera.functions.labels import ATTACK_CATEGORY, CATEGORY_ID
 from tessera.operators import features as FT
 from tessera.operators import metrics as M
 from tessera.operators import models as ML
-from tessera.session import output_dir, read_table, write_and_read
+from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import connections as src
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "conn_lines").select("line_id", "file_name", "line")
+    return read_lines(spark, data_dir, "conn_lines").select("line_id", "file_name", "line")
 
 
 def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = ML.as_vectors(connection_features(spark, data_dir))
-    train = feats.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = feats.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = ML.spread(feats.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = ML.spread(feats.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
     return train, test
 
 

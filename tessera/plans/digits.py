@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ML
-from tessera.session import output_dir, read_table, write_and_read
+from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import digits as src
 
 DEPTHS = (3, 4, 5, 6, 7, 8)
@@ -19,7 +19,7 @@ BINS = (4, 8, 16, 32)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "digit_lines").select("line_id", "file_name", "line")
+    return read_lines(spark, data_dir, "digit_lines").select("line_id", "file_name", "line")
 
 
 def read_digits(spark: SparkSession, data_dir: str, n_features: int = src.N_FEATURES) -> DataFrame:
@@ -34,8 +34,8 @@ def rejected_digit_lines(spark: SparkSession, data_dir: str, n_features: int = s
 def _train_test(spark: SparkSession, data_dir: str, n_features: int) -> tuple[DataFrame, DataFrame]:
     vecs = ML.as_vectors(src.dense_features(read_digits(spark, data_dir, n_features)))
     vecs = vecs.select("line_id", "split", "label", "features")
-    train = vecs.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = vecs.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = ML.spread(vecs.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = ML.spread(vecs.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
     return train, test
 
 

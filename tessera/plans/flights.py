@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.flights import flight_date_text, flight_times_text, total_delay
 from tessera.operators.ranking import small_top_positions, with_position
-from tessera.session import read_table
+from tessera.session import read_lines, read_table
 from tessera.sources import flights as src
 
 
 def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_lines")
+    return read_lines(spark, data_dir, "flight_lines")
 
 
 def flights(spark: SparkSession, data_dir: str, na: str = "drop", keep: tuple[str, ...] = ()) -> DataFrame:

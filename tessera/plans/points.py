@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering as CL
 from tessera.operators.models import run_parallel
-from tessera.session import output_dir, read_table, write_and_read
+from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import points as src
 
 ELBOW_KS = tuple(range(2, 26))
@@ -22,7 +22,7 @@ CENTRES_TYPE = "array<struct<cluster:int,x:double,y:double>>"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "point_lines").select("line_id", "file_name", "line")
+    return read_lines(spark, data_dir, "point_lines").select("line_id", "file_name", "line")
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:

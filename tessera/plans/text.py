@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words as W
-from tessera.session import output_dir, read_table, write_and_read
+from tessera.session import output_dir, read_lines, read_table, write_and_read
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select("line_id", "line")
+    return read_lines(spark, data_dir, "text_lines").select("line_id", "line")
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw-line table for parsing, spread over the cores if it arrives in fewer partitions."""
+    from tessera.operators.partitioning import spread
+
+    return spread(read_table(spark, data_dir, name))
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back."""
     writer = df.write.mode("overwrite")

@@ -7,8 +7,11 @@ names the reason a line is quarantined.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.functions.numbers import DECIMAL_PATTERN
 from tessera.operators.rows import keep_rows
@@ -81,10 +84,20 @@ def rejected_digit_lines(lines: DataFrame, n_features: int = N_FEATURES) -> Data
     return refused.select("line_id", "line", F.col("status").alias("reason"))
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _scatter(size: pd.Series, indices: pd.Series, values: pd.Series) -> pd.Series:
+    out = []
+    for n, idx, val in zip(size, indices, values):
+        dense = np.zeros(int(n))
+        dense[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
+        out.append(dense)
+    return pd.Series(out)
+
+
 def dense_features(digits: DataFrame) -> DataFrame:
-    """Adds ``features array<double>`` of length ``size`` from the sparse arrays."""
-    lookup = F.map_from_arrays("indices", "values")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0))
-    )
-    return digits.withColumn("features", dense)
+    """Adds ``features array<double>`` of length ``size`` from the sparse arrays.
+
+    Spark SQL has no positional array update, and a per-position lookup costs
+    ``size x non-zeros`` per row; the Arrow-batched scatter is linear.
+    """
+    return digits.withColumn("features", _scatter("size", "indices", "values"))

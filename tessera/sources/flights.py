@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.rows import keep_rows
-from tessera.functions.numbers import INT32_MAX, INT32_MIN, INTEGER_PATTERN
 
 # The 29 fields of a feed line, in order, with their types.
 FLIGHT_FIELDS = [
@@ -68,8 +67,11 @@ def parse_flight_lines(lines: DataFrame, na: str = "drop", keep: tuple[str, ...]
     split = lines.select(
         "line_id", *keep, "line", F.split(trimmed, f"{BLANKS}*,{BLANKS}*").alias("_f")
     )
-    # All integer fields are recognised in one array transform, which keeps the
-    # generated code small enough for whole-stage code generation.
+    # The integer fields are checked together: their texts, comma-joined, must
+    # match one pattern (a missing field shortens the join and fails it).  Only
+    # then are they typed with try_cast (null outside the 32-bit range); casting
+    # text such as NA would cost an exception per field.  They travel as one
+    # array so the plan stays small for the optimizer.
     int_texts = []
     for i, (name, kind) in enumerate(FLIGHT_FIELDS):
         if kind != "int":
@@ -78,15 +80,16 @@ def parse_flight_lines(lines: DataFrame, na: str = "drop", keep: tuple[str, ...]
         if na == "zero" and name in DELAY_CAUSES:
             raw = F.when(raw == "NA", F.lit("0")).otherwise(raw)
         int_texts.append(raw)
-    wide = F.transform(
-        F.array(*int_texts), lambda t: F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-    )
+    n_ints = len(int_texts)
+    joined_pattern = f"^([+-]?[0-9]+,){{{n_ints - 1}}}[+-]?[0-9]+$"
+    shape = F.concat_ws(",", *int_texts).rlike(joined_pattern)
+    ints = F.when(shape, F.array(*[t.try_cast("int") for t in int_texts]))
     staged = split.select(
         "line_id", *keep, "line",
         (F.get(F.col("_f"), 0) == HEADER_FIRST_FIELD).alias("_header"),
         F.size("_f").alias("_n"),
         "_f",
-        wide.alias("_w"),
+        ints.alias("_w"),
     )
     typed: list[Column] = []
     k = 0
@@ -94,9 +97,9 @@ def parse_flight_lines(lines: DataFrame, na: str = "drop", keep: tuple[str, ...]
         if kind == "string":
             typed.append(F.get(F.col("_f"), i).alias(name))
         else:
-            typed.append(F.get(F.col("_w"), k).try_cast("int").alias(name))
+            typed.append(F.get(F.col("_w"), k).alias(name))
             k += 1
-    all_ints = F.forall("_w", lambda v: v.isNotNull() & v.between(INT32_MIN, INT32_MAX))
+    all_ints = F.col("_w").isNotNull() & (F.size(F.array_compact("_w")) == n_ints)
     status = (
         F.when(F.col("_header"), "header")
         .when(F.col("_n") < N_FIELDS, "too_few_fields")
