@@ -124,19 +124,49 @@ class LoopState:
         return state, row["v"]
 
 
-def _maybe_broadcast(edges: DataFrame) -> DataFrame:
-    """Broadcast the edge table only when its row count is under the bound."""
-    return F.broadcast(edges) if edges.count() <= BROADCAST_MAX_ROWS else edges
+# Largest vertex count whose per-round state is broadcast to the edge tasks.
+STATE_BROADCAST_MAX_VERTICES = 1_000_000
+# Edge-table rows per partition when edges are laid out by destination.
+EDGE_ROWS_PER_PARTITION = 1_000_000
 
 
 def _with_self_entries(edges: DataFrame, vertices: DataFrame, payload: str) -> DataFrame:
     """Edges plus one ``is_self`` entry per vertex, so a round reads its state once."""
     real = edges.select("src", "dst", payload, F.lit(False).alias("is_self"))
     own = vertices.select(
-        F.col("code").alias("src"), F.col("code").alias("dst"), F.lit(None).cast(edges.schema[payload].dataType).alias(payload),
-        F.lit(True).alias("is_self"),
+        F.col("code").alias("src"), F.col("code").alias("dst"),
+        F.lit(None).cast(edges.schema[payload].dataType).alias(payload), F.lit(True).alias("is_self"),
     )
-    return real.unionByName(own).persist(StorageLevel.MEMORY_AND_DISK)
+    return real.unionByName(own)
+
+
+class _RoundPlan:
+    """How one round joins the vertex state with the edge table.
+
+    With at most ``STATE_BROADCAST_MAX_VERTICES`` vertices the edges are laid
+    out once by destination and cached, and each round broadcasts the state:
+    the join is map-side and the per-destination aggregate needs no shuffle.
+    Beyond that bound the state stays distributed: the edges are broadcast if
+    small enough, and each round shuffles its messages by destination.
+    """
+
+    def __init__(self, table: DataFrame, n_vertices: int):
+        self.broadcast_state = n_vertices <= STATE_BROADCAST_MAX_VERTICES
+        rows = table.count()
+        if self.broadcast_state:
+            parts = max(1, -(-rows // EDGE_ROWS_PER_PARTITION))
+            self.edges = table.repartition(parts, "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            self.edges = table.persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges_b = F.broadcast(self.edges) if (not self.broadcast_state and rows <= BROADCAST_MAX_ROWS) else self.edges
+
+    def join(self, state: DataFrame) -> DataFrame:
+        if self.broadcast_state:
+            return self.edges.join(F.broadcast(state), F.col("code") == F.col("src"))
+        return state.join(self.edges_b, F.col("code") == F.col("src"))
+
+    def release(self) -> None:
+        self.edges.unpersist()
 
 
 def pagerank(
@@ -145,7 +175,7 @@ def pagerank(
     tol: float = 0.001,
     reset: float = 0.15,
     max_rounds: int = 10_000,
-    rounds_per_job: int = 8,
+    rounds_per_job: int = 4,
 ) -> DataFrame:
     """Delta-propagation PageRank on the flight multigraph.
 
@@ -157,10 +187,9 @@ def pagerank(
     in which no delta exceeds ``tol``; ranks are then scaled to sum to the
     number of vertices.
 
-    Each round is one broadcast join and one shuffle.  ``rounds_per_job`` rounds
-    are planned into one job before the state is written; rounds after
-    convergence send nothing and change nothing, so the result is the same.
-    Returns ``code, rank``.
+    ``rounds_per_job`` rounds are planned into one job before the state is
+    written; rounds after convergence send nothing and change nothing, so the
+    result is the same.  Returns ``code, rank``.
     """
     out_w = routes.groupBy("origin").agg(F.sum("n_flights").alias("_out"))
     links = routes.join(out_w, "origin").select(
@@ -168,8 +197,8 @@ def pagerank(
         F.col("dest").alias("dst"),
         (F.col("n_flights") / F.col("_out") * (1.0 - reset)).alias("share"),
     )
-    table = _with_self_entries(links, vertices, "share")
-    table_b = _maybe_broadcast(table)
+    n_vertices = vertices.count()
+    plan = _RoundPlan(_with_self_entries(links, vertices, "share"), n_vertices)
     loop = LoopState(routes.sparkSession, "pagerank")
     state, active = loop.advance(
         vertices.select("code", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")),
@@ -181,19 +210,17 @@ def pagerank(
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
         step = state
         for _ in range(rounds_per_job):
-            joined = step.join(table_b, F.col("code") == F.col("src"))
-            parts = joined.select(
-                F.when(F.col("is_self"), F.col("code")).otherwise(F.col("dst")).alias("code"),
-                F.when(F.col("is_self"), F.col("rank")).otherwise(F.lit(0.0)).alias("rank"),
-                F.when(~F.col("is_self") & (F.col("delta") > tol), F.col("delta") * F.col("share"))
-                .otherwise(F.lit(0.0)).alias("msg"),
-            )
-            step = parts.groupBy("code").agg(F.sum("rank").alias("old"), F.sum("msg").alias("delta")).select(
-                "code", (F.col("old") + F.col("delta")).alias("rank"), "delta"
-            )
+            joined = plan.join(step)
+            step = joined.groupBy(F.col("dst").alias("code")).agg(
+                F.sum(F.when(F.col("is_self"), F.col("rank")).otherwise(F.lit(0.0))).alias("old"),
+                F.sum(
+                    F.when(~F.col("is_self") & (F.col("delta") > tol), F.col("delta") * F.col("share"))
+                    .otherwise(F.lit(0.0))
+                ).alias("delta"),
+            ).select("code", (F.col("old") + F.col("delta")).alias("rank"), "delta")
         done += rounds_per_job
         state, active = loop.advance(step, F.count_if(F.col("delta") > tol))
-    table.unpersist()
+    plan.release()
     totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
     scale = totals["n"] / totals["s"] if totals["s"] else 0.0
     return state.select("code", (F.col("rank") * F.lit(scale)).alias("rank"))
@@ -206,19 +233,18 @@ def shortest_paths(routes: DataFrame, vertices: DataFrame, source: str, rounds_p
     pair's flights, which is the only one a shortest path can use).  Labels are
     ``(distance, hops, path)`` compared in that order, so ties go to fewer hops
     and then to the smaller code list.  Each round relaxes only the out-edges of
-    vertices whose label just improved: one broadcast join and one ``min`` per
-    vertex.  ``rounds_per_job`` rounds run in one job; once nothing improves,
-    further rounds change nothing.  A negative cycle is reported after ``|V|``
-    rounds.  Returns one row per vertex: ``code, distance bigint, hops int,
+    vertices whose label just improved and keeps the least label per vertex.
+    ``rounds_per_job`` rounds run in one job; once nothing improves, further
+    rounds change nothing.  A negative cycle is reported after ``|V|`` rounds.
+    Returns one row per vertex: ``code, distance bigint, hops int,
     path array<string>`` (nulls when unreachable).
     """
     spark = routes.sparkSession
     edges = routes.select(
         F.col("origin").alias("src"), F.col("dest").alias("dst"), F.col("distance").cast("bigint").alias("w")
     )
-    table = _with_self_entries(edges, vertices, "w")
-    table_b = _maybe_broadcast(table)
     n_vertices = vertices.count()
+    plan = _RoundPlan(_with_self_entries(edges, vertices, "w"), n_vertices)
     label_type = "struct<distance:bigint,hops:int,path:array<string>>"
     start = spark.createDataFrame([(source, (0, 0, [source]), True)], f"code string, label {label_type}, fresh boolean")
     loop = LoopState(spark, "shortest_paths")
@@ -229,23 +255,23 @@ def shortest_paths(routes: DataFrame, vertices: DataFrame, source: str, rounds_p
             raise ValueError("negative cycle reachable from the source")
         step = best
         for _ in range(rounds_per_job):
-            joined = step.join(table_b, F.col("code") == F.col("src"))
+            joined = plan.join(step)
             offer = F.struct(
                 (F.col("label.distance") + F.col("w")).alias("distance"),
                 (F.col("label.hops") + 1).alias("hops"),
                 F.concat(F.col("label.path"), F.array(F.col("dst"))).alias("path"),
             )
             parts = joined.where(F.col("is_self") | F.col("fresh")).select(
-                F.when(F.col("is_self"), F.col("code")).otherwise(F.col("dst")).alias("code"),
+                "dst",
                 F.when(F.col("is_self"), F.col("label")).otherwise(offer).alias("label"),
                 F.col("is_self").alias("held"),
             )
-            step = parts.groupBy("code").agg(
+            step = parts.groupBy(F.col("dst").alias("code")).agg(
                 F.min("label").alias("label"), F.min(F.when(F.col("held"), F.col("label"))).alias("old")
             ).select("code", "label", (F.col("old").isNull() | (F.col("label") < F.col("old"))).alias("fresh"))
         done += rounds_per_job
         best, fresh = loop.advance(step, F.count_if("fresh"))
-    table.unpersist()
+    plan.release()
     return vertices.join(best, "code", "left").select(
         "code",
         F.col("label.distance").alias("distance"),

@@ -102,3 +102,15 @@ def test_network_summary_is_consistent(spark, medium_dir, scratch):
 def test_vertex_ids_unique(spark, medium_dir):
     ids = GR.vertex_ids(spark, medium_dir).collect()
     assert len({r.vertex_id for r in ids}) == len(ids)
+
+
+def test_distributed_state_rounds_give_the_same_answers(small_flights, monkeypatch):
+    routes = G.merge_routes(small_flights)
+    verts = G.distinct_airports(routes)
+    local = {r.code: r.rank for r in G.pagerank(routes, verts).collect()}
+    paths = {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(routes, verts, "1").collect()}
+    monkeypatch.setattr(G, "STATE_BROADCAST_MAX_VERTICES", 0)
+    monkeypatch.setattr(G, "BROADCAST_MAX_ROWS", 0)
+    spread = {r.code: r.rank for r in G.pagerank(routes, verts).collect()}
+    assert spread == pytest.approx(local)
+    assert {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(routes, verts, "1").collect()} == paths
