@@ -46,14 +46,20 @@ def nearest_center_assignment(spark: SparkSession, data_dir: str, k: int = 10) -
     return CL.nearest_centres(pts, CL.first_points_as_centres(pts, k))
 
 
-def _datasets(points: DataFrame) -> list[str]:
-    return sorted(r["dataset"] for r in points.select("dataset").distinct().collect())
+# Points per partition of a dataset's training copy; a small dataset is one task per iteration.
+POINTS_PER_PARTITION = 200_000
 
 
 def _fits(points: DataFrame, ks, fit) -> list[tuple[str, int, object]]:
-    vectors = CL.point_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
-    tasks = [(d, k) for d in _datasets(points) for k in ks]
-    models = run_parallel(tasks, lambda t: fit(vectors.where(F.col("dataset") == t[0]), t[1]), parallelism=8)
+    """Fit every ``k`` on every dataset; each dataset is prepared and persisted once."""
+    sizes = {r["dataset"]: r["n"] for r in points.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vectors = {}
+    for d in sorted(sizes):
+        parts = max(1, -(-sizes[d] // POINTS_PER_PARTITION))
+        subset = CL.point_vectors(points.where(F.col("dataset") == d)).repartition(parts)
+        vectors[d] = subset.persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = [(d, k) for d in sorted(sizes) for k in ks]
+    models = run_parallel(tasks, lambda t: fit(vectors[t[0]], t[1]), parallelism=8)
     return [(d, k, m) for (d, k), m in zip(tasks, models)]
 
 
