@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import attack_category, category_id
+from tessera.operators.ranking import with_position
 
 # Largest dictionary (rows) that is broadcast for encoding; larger ones are shuffle-joined.
 DICTIONARY_BROADCAST_ROWS = 1_000_000
@@ -18,13 +19,20 @@ def with_categories(conns: DataFrame) -> DataFrame:
 
 
 def category_dictionary(train: DataFrame, features: list[str]) -> DataFrame:
-    """``feature, value, code``: each feature's distinct values numbered from 0 in byte order."""
+    """``feature, value, code``: each feature's distinct values numbered from 0 in byte order.
+
+    Codes come from one global ordering of ``(feature, value)`` minus each
+    feature's first position, so no feature's values are gathered in one task.
+    """
     pairs = train.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in features])).alias("p")
     ).select("p.*").where(F.col("value").isNotNull()).distinct()
-    # One window partition per feature; it holds that feature's distinct values only.
-    order = Window.partitionBy("feature").orderBy("value")
-    return pairs.select("feature", "value", (F.row_number().over(order) - 1).cast("int").alias("code"))
+    ranked = with_position(pairs, [F.col("feature"), F.col("value")])
+    # One row per feature.
+    firsts = ranked.groupBy("feature").agg(F.min("position").alias("_first"))
+    return ranked.join(F.broadcast(firsts), "feature").select(
+        "feature", "value", (F.col("position") - F.col("_first")).cast("int").alias("code")
+    )
 
 
 def encode_categories(df: DataFrame, dictionary: DataFrame, features: list[str]) -> DataFrame:
