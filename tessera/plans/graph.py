@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.flights import route_sentence
 from tessera.operators import graph as G
+from tessera.operators.models import run_parallel
 from tessera.operators.ranking import small_top_positions, with_position
 from tessera.plans.flights import FLIGHTS_CTE, busiest_origin, flights, worst_delays_of
 from tessera.session import output_dir, read_table
@@ -182,14 +183,23 @@ def flight_network_summary(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    size = G.graph_size(routes, miles).first()
-    save(longest_routes_of(routes, miles), "longest_routes")
-    top = save(top_by_rank(pagerank_of(routes)), "top_airports_by_rank")
-    worst = save(worst_delays_of(fl, origin), "worst_delays")
-    save(_ranking(G.in_degrees(routes)), "in_degree_ranking")
-    save(_ranking(G.out_degrees(routes)), "out_degree_ranking")
-    total = save(_ranking(G.total_degrees(routes)), "total_degree_ranking")
-    path = save(path_between_of(routes, source, target), "path_between")
+    # The reports are independent; the iterative ones are latency-bound, so all
+    # are submitted at once and share the cluster.
+    tasks = {
+        "graph_size": lambda: G.graph_size(routes, miles).first(),
+        "longest_routes": lambda: save(longest_routes_of(routes, miles), "longest_routes"),
+        "top_airports_by_rank": lambda: save(top_by_rank(pagerank_of(routes)), "top_airports_by_rank"),
+        "worst_delays": lambda: save(worst_delays_of(fl, origin), "worst_delays"),
+        "in_degree_ranking": lambda: save(_ranking(G.in_degrees(routes)), "in_degree_ranking"),
+        "out_degree_ranking": lambda: save(_ranking(G.out_degrees(routes)), "out_degree_ranking"),
+        "total_degree_ranking": lambda: save(_ranking(G.total_degrees(routes)), "total_degree_ranking"),
+        "path_between": lambda: save(path_between_of(routes, source, target), "path_between"),
+    }
+    done = dict(zip(tasks, run_parallel(list(tasks.values()), lambda fn: fn(), parallelism=len(tasks))))
+    size, top, worst, total, path = (
+        done["graph_size"], done["top_airports_by_rank"], done["worst_delays"], done["total_degree_ranking"],
+        done["path_between"],
+    )
 
     def first_of(df: DataFrame, col: str):
         row = df.where(F.col("position") == 1).select(col).first()
