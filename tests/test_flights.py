@@ -96,3 +96,21 @@ def test_airport_cases(spark):
     assert got[2].status == "ok" and got[2].airport == 'The "Old" Field'
     assert got[3].status == "bad_coordinate" and got[6].status == "bad_coordinate"
     assert got[4].status == "header" and got[5].status == "invalid_line"
+
+
+def test_approx_quantiles_within_rank_error(spark, medium_dir):
+    import math
+    got = {r.origin: r for r in FL.approx_delay_quantiles(spark, medium_dir).collect()}
+    values = {}
+    for r in FL.flights(spark, medium_dir, na="zero").select("origin", "arr_delay").collect():
+        values.setdefault(r.origin, []).append(r.arr_delay)
+    assert set(got) == set(values)
+    for origin, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = got[origin]
+        assert row.n_flights == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
