@@ -1,7 +1,8 @@
 """Strict number recognition for text fields, as native expressions.
 
-Spark's string casts trim blanks and accept non-ASCII digits, so every parser
-checks the exact text shape with a regular expression first and casts second.
+Spark's string casts trim blanks and accept non-ASCII digits, and under ANSI
+mode a failing ``try_cast`` costs an internal exception, so every parser checks
+the exact text shape with a regular expression first and casts second.
 """
 
 from __future__ import annotations
@@ -9,18 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
 # An optional sign, ASCII digits and an optional fraction.
 DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
-INT32_MIN = -2147483648
-INT32_MAX = 2147483647
-
-
-def strict_int(text: Column) -> Column:
-    """``text`` as int when it is a sign and digits within the 32-bit range, else null."""
-    wide = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-    return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
 
 
 def strict_double(text: Column) -> Column:
