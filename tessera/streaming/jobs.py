@@ -8,9 +8,11 @@ batch that reads it and is never dropped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.partitioning import spread
 from tessera.operators.words import words_of
 from tessera.sources.flights import accepted_flights, parse_flight_lines, rejected_lines
 from tessera.streaming.common import read_sink, run_stream, stream_table, write_batch
@@ -28,7 +30,7 @@ def word_counts_stream(
     lines = stream_table(spark, source, TEXT_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        counts = words_of(spread(batch)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts, f"{out}/word_parts", batch_id)
 
     return run_stream(lines, handle, f"{out}/checkpoint", trigger)
@@ -47,9 +49,12 @@ def flight_ingest_stream(
     lines = stream_table(spark, source, FLIGHT_LINE_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_flight_lines(batch.select("line_id", "line"), na)
+        # Both sinks read the same parse of the batch.
+        lines = spread(batch.select("line_id", "line"))
+        parsed = parse_flight_lines(lines, na).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(accepted_flights(parsed), f"{out}/flights", batch_id)
         write_batch(rejected_lines(parsed), f"{out}/quarantine", batch_id)
+        parsed.unpersist()
 
     return run_stream(lines, handle, f"{out}/checkpoint", trigger)
 
@@ -67,7 +72,7 @@ def daily_delay_stream(
     lines = stream_table(spark, source, FLIGHT_LINE_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flights = accepted_flights(parse_flight_lines(batch.select("line_id", "line"), "zero"))
+        flights = accepted_flights(parse_flight_lines(spread(batch.select("line_id", "line")), "zero"))
         dated = flights.select(flight_date().alias("flight_date"), "origin", "arr_delay").where(
             F.col("flight_date").isNotNull()
         )
