@@ -16,7 +16,7 @@ from tessera.functions.flights import route_sentence
 from tessera.operators import graph as G
 from tessera.operators.models import run_parallel
 from tessera.operators.ranking import small_top_positions, with_position
-from tessera.plans.flights import FLIGHTS_CTE, busiest_origin, flights, worst_delays_of
+from tessera.plans.flights import FLIGHTS_CTE, FLIGHTS_ZERO_CTE, busiest_origin, flights, worst_delays_of
 from tessera.session import output_dir, read_table
 from tessera.plans.airports import AIRPORTS_CTE
 from tessera.sources.airports import first_listing, read_airports
@@ -154,6 +154,27 @@ def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: flights, mean arrival delay and share delayed 15+ minutes, with airport names.
+
+    Flights are read with NA delay causes as 0, so every flight with an arrival
+    delay counts; the per-route sums are partial aggregates, so a hub's routes
+    are combined inside each task before the shuffle.
+    """
+    fl = flights(spark, data_dir, na="zero")
+    per_route = fl.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        F.avg((F.col("arr_delay") >= 15).cast("double")).alias("delayed_share"),
+    )
+    listed = first_listing(read_airports(read_table(spark, data_dir, "airport_lines")))
+    o = listed.select(F.col("iata").alias("origin"), F.col("airport").alias("origin_airport"))
+    d = listed.select(F.col("iata").alias("dest"), F.col("airport").alias("dest_airport"))
+    return per_route.join(o, "origin", "left").join(d, "dest", "left").select(
+        "origin", "dest", "origin_airport", "dest_airport", "n_flights", "avg_arr_delay", "delayed_share"
+    )
+
+
 def flight_network_summary(
     spark: SparkSession,
     data_dir: str,
@@ -259,3 +280,16 @@ SELECT r.origin, r.dest, r.distance, o.airport AS origin_airport, o.city AS orig
        d.airport AS dest_airport, d.city AS dest_city
 FROM routes r LEFT JOIN listed o ON o.iata = r.origin LEFT JOIN listed d ON d.iata = r.dest
 """
+
+ROUTE_DELAY_SUMMARY_SQL = FLIGHTS_ZERO_CTE.rstrip().rstrip(")") + ")" + ", " + AIRPORTS_CTE.strip()[len("WITH "):] + """
+, listed AS (
+    SELECT iata, arg_min(airport, line_no) AS airport FROM airports GROUP BY iata
+), per_route AS (
+    SELECT origin, dest, count(*)::BIGINT AS n_flights, avg(arr_delay)::DOUBLE AS avg_arr_delay,
+           avg(CASE WHEN arr_delay >= 15 THEN 1.0 ELSE 0.0 END)::DOUBLE AS delayed_share
+    FROM flights GROUP BY origin, dest
+)
+SELECT r.origin, r.dest, o.airport AS origin_airport, d.airport AS dest_airport, r.n_flights, r.avg_arr_delay,
+       r.delayed_share
+FROM per_route r LEFT JOIN listed o ON o.iata = r.origin LEFT JOIN listed d ON d.iata = r.dest
+"""

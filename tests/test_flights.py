@@ -38,6 +38,7 @@ def con(medium_dir):
         (A.read_airports, A.READ_AIRPORTS_SQL),
         (A.rejected_airport_lines, A.REJECTED_AIRPORT_LINES_SQL),
         (GR.route_triplets, GR.ROUTE_TRIPLETS_SQL),
+        (GR.route_delay_summary, GR.ROUTE_DELAY_SUMMARY_SQL),
     ],
 )
 def test_flight_queries_match_sql(spark, medium_dir, con, query, sql):
