@@ -35,11 +35,13 @@ def rejected_connection_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attack_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection: raw label, attack category and fixed class id (0-5)."""
     conns = FT.with_categories(read_connections(spark, data_dir))
     return conns.select("line_id", "split", "raw_label", "category", "class_id")
 
 
 def attack_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split and attack category: the class balance of the data."""
     return attack_categories(spark, data_dir).groupBy("split", "category", "class_id").agg(
         F.count(F.lit(1)).alias("n")
     ).select("split", "category", "class_id", "n")
@@ -55,6 +57,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection: dictionary codes of protocol, service and flag (null if unseen in training)."""
     conns = read_connections(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     dictionary = _dictionary(conns).persist(StorageLevel.MEMORY_AND_DISK)
     coded = FT.encode_categories(conns.select("line_id", *src.CATEGORICAL_FIELDS), dictionary, src.CATEGORICAL_FIELDS)

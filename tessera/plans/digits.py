@@ -28,6 +28,7 @@ def read_digits(spark: SparkSession, data_dir: str, n_features: int = src.N_FEAT
 
 
 def rejected_digit_lines(spark: SparkSession, data_dir: str, n_features: int = src.N_FEATURES) -> DataFrame:
+    """Quarantine of digit lines: ``bad_label``, ``bad_pair`` or ``bad_index``."""
     return src.rejected_digit_lines(_lines(spark, data_dir), n_features)
 
 

@@ -48,14 +48,17 @@ def rejected_flight_lines(spark: SparkSession, data_dir: str, na: str = "drop")
 
 
 def total_delays(spark: SparkSession, data_dir: str, na: str = "drop") -> DataFrame:
+    """Per flight: ``total_delay``, the sum of the five delay causes."""
     return flights(spark, data_dir, na).select("line_id", total_delay().alias("total_delay"))
 
 
 def format_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight: its stored date and weekday as ``YYYY-MM-DD (Weekday)``."""
     return flights(spark, data_dir).select("line_id", flight_date_text().alias("date_text"))
 
 
 def format_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight: its eleven time and duration fields as ``(a,b,...)``."""
     return flights(spark, data_dir).select("line_id", flight_times_text().alias("times_text"))
 
 

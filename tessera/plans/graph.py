@@ -32,14 +32,17 @@ def merge_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_routes(spark: SparkSession, data_dir: str, miles: int = 1000) -> DataFrame:
+    """Routes strictly longer than ``miles``: ``origin, dest, distance, n_flights``."""
     return G.long_routes(routes_of(spark, data_dir), miles)
 
 
 def describe_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sentence per route naming both airports and the distance."""
     return routes_of(spark, data_dir).select("origin", "dest", route_sentence().alias("sentence"))
 
 
 def distinct_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code seen as origin or destination of a parsed flight."""
     return G.distinct_airports(routes_of(spark, data_dir))
 
 
@@ -49,6 +52,7 @@ def vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, data_dir: str, miles: int = 1000) -> DataFrame:
+    """One row: flights, airports, routes and routes longer than ``miles``."""
     return G.graph_size(routes_of(spark, data_dir), miles)
 
 
@@ -70,14 +74,17 @@ def _ranking(degrees: DataFrame) -> DataFrame:
 
 
 def in_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport with arriving flights, ranked by their number, then code."""
     return _ranking(G.in_degrees(routes_of(spark, data_dir)))
 
 
 def out_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport with departing flights, ranked by their number, then code."""
     return _ranking(G.out_degrees(routes_of(spark, data_dir)))
 
 
 def total_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport ranked by arriving plus departing flights, then code."""
     return _ranking(G.total_degrees(routes_of(spark, data_dir)))
 
 
@@ -97,6 +104,7 @@ def top_by_rank(ranks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_airports_by_rank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` airports with the highest PageRank (rounded to 6 places; ties by code)."""
     return top_by_rank(pagerank(spark, data_dir), k)
 
 

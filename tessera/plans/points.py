@@ -42,6 +42,7 @@ def clustering_cost(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def nearest_center_assignment(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per point: the nearest of its dataset's ``k`` first points and the squared distance."""
     pts = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return CL.nearest_centres(pts, CL.first_points_as_centres(pts, k))
 

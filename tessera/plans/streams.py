@@ -22,12 +22,14 @@ INGEST_COLUMNS = ["line_id", "year", "month", "day_of_month", "origin", "dest",
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Word counts kept current while text lines arrive; returns the counts so far."""
     out = state_dir or output_dir(spark, "streaming_word_counts")
     jobs.word_counts_stream(spark, table_path(data_dir, "text_lines"), out).awaitTermination()
     return jobs.current_word_counts(spark, out)
 
 
 def streaming_flight_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Parse the feed as lines arrive into flights and quarantine tables; returns the flights."""
     out = state_dir or output_dir(spark, "streaming_flight_ingest")
     jobs.flight_ingest_stream(spark, table_path(data_dir, "flight_lines"), out).awaitTermination()
     schema = "line_id bigint, " + ", ".join(f"{c} {'string' if c in ('origin', 'dest') else 'int'}" for c in INGEST_COLUMNS[1:])
@@ -35,6 +37,7 @@ def streaming_flight_ingest(spark: SparkSession, data_dir: str, state_dir: str |
 
 
 def daily_delay_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per day and origin: flights, delayed flights and mean arrival delay, kept current as lines arrive."""
     out = state_dir or output_dir(spark, "daily_delay_stream")
     jobs.daily_delay_stream(spark, table_path(data_dir, "flight_lines"), out).awaitTermination()
     return jobs.current_daily_delays(spark, out)

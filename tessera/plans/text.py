@@ -31,26 +31,32 @@ def normalized_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each distinct normalised word over all lines: ``word, n``."""
     return W.word_counts(W.words_of(_lines(spark, data_dir)))
 
 
 def total_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row ``n``: normalised word occurrences, repeats counted; null and empty lines add nothing."""
     return W.total_words(W.words_of(_lines(spark, data_dir)))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row ``n``: exact number of distinct normalised words."""
     return W.vocabulary_size(word_counts(spark, data_dir))
 
 
 def hapax_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row ``n``: number of distinct words that occur exactly once in the whole collection."""
     return W.hapax_count(word_counts(spark, data_dir))
 
 
 def sorted_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct word ranked by count descending, then word: ``position, word, n``."""
     return W.sorted_words(word_counts(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words (count descending, then word) with positions 1..k."""
     return W.top_words(word_counts(spark, data_dir), k)
 
 
