@@ -3,12 +3,15 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned and sorted by Spark, each row gets its
 partition id and in-partition index, and a table with one row per partition
-(its row count) turns those into global offsets.  Only that per-partition
+(its row count) turns those into global offsets.  An empty input gives an
+empty result.  Only that per-partition
 table, whose size is the number of partitions, is broadcast.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,31 +27,31 @@ def with_position(
     """Add ``name`` = 1-based rank of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key), so the result is
-    the same on every run and after any task retry.  The sorted, tagged rows are
-    checkpointed to the session's shared checkpoint folder so the ids and the
-    per-partition offsets are computed from one frozen copy.
+    the same on every run and after any task retry.  The sorted rows, tagged
+    with their partition and in-partition index, are written once as a table in
+    the session's shared checkpoint folder; the per-partition offsets and the
+    positions are computed from that frozen copy.
     """
-    checkpoint_dir(df.sparkSession)
-    tagged = (
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tessera-positions/{uuid.uuid4().hex}"
+    (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort, so this window and broadcast stay small.
     offsets = (
         tagged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
         .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .select("_part", "_first", "_before")
     )
-    cols = [c for c in df.columns]
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .select(
-            (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast(position_type).alias(name),
-            *cols,
-        )
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast(position_type).alias(name),
+        *df.columns,
     )
 
 
