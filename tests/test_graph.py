@@ -9,7 +9,7 @@ from tessera.plans import graph as GR
 
 # Small multigraph: parallel edge 1->2, a sink (4) and a source-only vertex (5).
 EDGES = [(1, 2, 100), (1, 2, 100), (1, 3, 1500), (2, 1, 100), (2, 3, 200), (3, 1, 1500), (3, 4, 1000), (5, 1, 50)]
-# PageRank of the same graph from GraphX at tolerance 0.001.
+# PageRank of the same graph from Spark GraphX at tolerance 0.001.
 GRAPHX_RANKS = {"1": 1.537691, "2": 1.158605, "3": 1.214173, "4": 0.802285, "5": 0.287247}
 
 
@@ -48,7 +48,7 @@ def test_small_graph_shortest_paths(small_flights):
 
 
 def _dijkstra(edges, source):
-    """Brute-force reference: label = (distance, hops, path), smallest first."""
+    """Brute-force Dijkstra over (distance, hops, path) labels, smallest first."""
     adj = {}
     for a, b, w in edges:
         adj.setdefault(a, []).append((b, w))
