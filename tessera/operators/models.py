@@ -25,6 +25,16 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, array_to_vector(F.col(col)))
 
 
+def with_classes(df: DataFrame, n_classes: int, col: str = "label") -> DataFrame:
+    """Declare ``col`` a nominal label with ``n_classes`` values for ``pyspark.ml``.
+
+    Without it the class count is inferred from the largest training label, so a
+    class absent from the training rows would shrink the model.
+    """
+    meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": col}}
+    return df.withColumn(col, F.col(col).alias(col, metadata=meta))
+
+
 def forest(n_trees: int, max_depth: int, max_bins: int = 32, seed: int = SEED) -> RandomForestClassifier:
     """Entropy random forest with a square-root feature subset per node."""
     return RandomForestClassifier(

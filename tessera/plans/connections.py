@@ -20,6 +20,10 @@ from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import connections as src
 
 
+# Attack categories a model predicts: normal, dos, u2r, r2l, probe.
+N_CLASSES = 5
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, "conn_lines").select("line_id", "file_name", "line")
 
@@ -81,7 +85,9 @@ def connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = ML.as_vectors(connection_features(spark, data_dir))
-    train = ML.spread(feats.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = ML.with_classes(ML.spread(feats.where(F.col("split") == "train")), N_CLASSES).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     test = ML.spread(feats.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
     return train, test
 

@@ -15,6 +15,8 @@ from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import digits as src
 
 DEPTHS = (3, 4, 5, 6, 7, 8)
+# Digit classes 0-9.
+N_CLASSES = 10
 BINS = (4, 8, 16, 32)
 
 
@@ -35,7 +37,9 @@ def rejected_digit_lines(spark: SparkSession, data_dir: str, n_features: int = s
 def _train_test(spark: SparkSession, data_dir: str, n_features: int) -> tuple[DataFrame, DataFrame]:
     vecs = ML.as_vectors(src.dense_features(read_digits(spark, data_dir, n_features)))
     vecs = vecs.select("line_id", "split", "label", "features")
-    train = ML.spread(vecs.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = ML.with_classes(ML.spread(vecs.where(F.col("split") == "train")), N_CLASSES).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     test = ML.spread(vecs.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
     return train, test
 

@@ -90,3 +90,11 @@ def test_unknown_training_label_fails(spark):
         with_categories(df).collect()
     ok = with_categories(spark.createDataFrame([Row(split="test", raw_label="smurf")])).first()
     assert (ok.category, ok.class_id) == ("attack", 5)
+
+
+def test_forest_has_five_classes_even_if_training_lacks_one(spark):
+    from tessera.operators import models as ML
+    rows = [Row(label=float(i % 3), features=[float(i % 3), float(i)]) for i in range(60)]
+    train = ML.with_classes(ML.as_vectors(spark.createDataFrame(rows)), 5)
+    model = ML.forest(3, 3).fit(train)
+    assert model.numClasses == 5
