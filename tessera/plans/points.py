@@ -49,6 +49,8 @@ def nearest_center_assignment(spark: SparkSession, data_dir: str, k: int = 10) -
 
 # Points per partition of a dataset's training copy; a small dataset is one task per iteration.
 POINTS_PER_PARTITION = 200_000
+# Fits submitted at once; each fit runs many small jobs, so several share the cluster.
+FIT_THREADS = 8
 
 
 def _fits(points: DataFrame, ks, fit) -> list[tuple[str, int, object]]:
@@ -60,7 +62,7 @@ def _fits(points: DataFrame, ks, fit) -> list[tuple[str, int, object]]:
         subset = CL.point_vectors(points.where(F.col("dataset") == d)).repartition(parts)
         vectors[d] = subset.persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(d, k) for d in sorted(sizes) for k in ks]
-    models = run_parallel(tasks, lambda t: fit(vectors[t[0]], t[1]), parallelism=8)
+    models = run_parallel(tasks, lambda t: fit(vectors[t[0]], t[1]), parallelism=FIT_THREADS)
     return [(d, k, m) for (d, k), m in zip(tasks, models)]
 
 
