@@ -114,3 +114,19 @@ def test_distributed_state_rounds_give_the_same_answers(small_flights, monkeypat
     spread = {r.code: r.rank for r in G.pagerank(routes, verts).collect()}
     assert spread == pytest.approx(local)
     assert {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(routes, verts, "1").collect()} == paths
+
+
+def test_shortest_path_ties(spark):
+    # S->A->T and S->B->T both 10 miles in 2 hops: the smaller code list wins.
+    # S->T direct is also 10 miles: one hop beats two.  S->C->D->E equals S->E's 30 miles with more hops.
+    edges = [("S", "A", 5), ("A", "T", 5), ("S", "B", 5), ("B", "T", 5), ("S", "C", 10), ("C", "D", 10),
+             ("D", "E", 10), ("S", "E", 30), ("B", "X", 1), ("A", "X", 1)]
+    df = spark.createDataFrame([Row(origin=a, dest=b, distance=d) for a, b, d in edges])
+    routes = G.merge_routes(df)
+    got = {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(routes, G.distinct_airports(routes), "S").collect()}
+    assert got["T"] == (10, 2, ["S", "A", "T"])
+    assert got["X"] == (6, 2, ["S", "A", "X"])
+    assert got["E"] == (30, 1, ["S", "E"])
+    with_direct = G.merge_routes(df.unionByName(spark.createDataFrame([Row(origin="S", dest="T", distance=10)])))
+    got2 = {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(with_direct, G.distinct_airports(with_direct), "S").collect()}
+    assert got2["T"] == (10, 1, ["S", "T"])
