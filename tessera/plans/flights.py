@@ -110,12 +110,13 @@ def flights_by_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Per origin: exact flight count, approximate median and 90th percentile arrival delay.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per origin inside each
     task, so a hub airport is summarised before the shuffle; with
-    ``accuracy=10000`` the rank error is at most 0.01% of the group size.
+    ``accuracy=1000`` the rank error is at most 0.1% of the group size, and each
+    sketch stays a few thousand entries however many flights an origin has.
     """
     fl = flights(spark, data_dir, na="zero")
     return fl.groupBy("origin").agg(
