@@ -29,3 +29,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
     plan = _plan(graph.merge_routes(spark, small_dir))
     assert "partial_min" in plan and "partial_count" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [graph.route_triplets, graph.route_delay_summary, graph.longest_routes, text.sorted_words,
+     connections.encode_categories, points.nearest_center_assignment],
+)
+def test_no_cartesian_or_nested_loop_joins(spark, small_dir, query):
+    plan = _plan(query(spark, small_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
