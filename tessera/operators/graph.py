@@ -110,14 +110,15 @@ class LoopState:
     def advance(self, df: DataFrame, control: Column) -> tuple[DataFrame, object]:
         """Write ``df`` as round state, read it back and evaluate ``control`` on it.
 
-        After the first round the state is written as about one file per
-        ``rows_per_file`` rows of the previous round, so a small state is one
+        The state is written as about one file per ``rows_per_file`` rows (of
+        the first state, then of the previous round), so a small state is one
         task per stage and a large one stays spread over many.
         """
         path = f"{self.base}/round-{self.rounds:05d}"
         self.rounds += 1
-        out = df.coalesce(self.files) if self.files else df
-        out.write.mode("overwrite").parquet(path)
+        if self.files is None:
+            self.files = max(1, -(-df.count() // self.rows_per_file))
+        df.coalesce(self.files).write.mode("overwrite").parquet(path)
         state = self.spark.read.parquet(path)
         row = state.agg(control.alias("v"), F.count(F.lit(1)).alias("n")).first()
         self.files = max(1, -(-row["n"] // self.rows_per_file))
@@ -197,6 +198,7 @@ def pagerank(
         F.col("dest").alias("dst"),
         (F.col("n_flights") / F.col("_out") * (1.0 - reset)).alias("share"),
     )
+    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
     n_vertices = vertices.count()
     plan = _RoundPlan(_with_self_entries(links, vertices, "share"), n_vertices)
     loop = LoopState(routes.sparkSession, "pagerank")
@@ -243,6 +245,7 @@ def shortest_paths(routes: DataFrame, vertices: DataFrame, source: str, rounds_p
     edges = routes.select(
         F.col("origin").alias("src"), F.col("dest").alias("dst"), F.col("distance").cast("bigint").alias("w")
     )
+    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
     n_vertices = vertices.count()
     plan = _RoundPlan(_with_self_entries(edges, vertices, "w"), n_vertices)
     label_type = "struct<distance:bigint,hops:int,path:array<string>>"
