@@ -4,9 +4,10 @@ Edges are flights (``origin -> dest``, one per row, parallel edges kept) and
 vertices are airport codes.  Aggregations pre-combine inside each task, so a
 hub airport that owns a large share of the flights never lands whole in one
 task before the shuffle.  The iterative algorithms (PageRank, shortest paths)
-keep their per-vertex state in small DataFrames, cut lineage each round with a
-reliable checkpoint in the session's shared checkpoint folder, and bring only
-loop-control scalars to the driver.
+run a few rounds per Spark job, write their per-vertex state as a table in the
+session's shared checkpoint folder between jobs (short plans, and a lost
+executor costs at most one job of rounds), and bring only loop-control
+scalars to the driver.
 """
 
 from __future__ import annotations
@@ -92,12 +93,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 class LoopState:
-    """Holds the state of an iterative job as a table written each round.
+    """Holds the state of an iterative job as a table written after each job.
 
-    Each round's state is written as Parquet under a folder of its own in the
-    session's shared checkpoint folder and read back, so every round starts
-    from a short plan (a file scan), survives the loss of any executor, and
-    the driver only reads the round's loop-control value.
+    The state is written as Parquet under a folder of its own in the session's
+    shared checkpoint folder and read back, so every job starts from a short
+    plan (a file scan), survives the loss of any executor, and the driver only
+    reads the loop-control value.
     """
 
     def __init__(self, spark, job: str, rows_per_file: int = 1_000_000):
