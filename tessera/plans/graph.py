@@ -16,7 +16,7 @@ from tessera.functions.flights import route_sentence
 from tessera.operators import graph as G
 from tessera.operators.models import run_parallel
 from tessera.operators.ranking import small_top_positions, with_position
-from tessera.plans.flights import FLIGHTS_CTE, FLIGHTS_ZERO_CTE, busiest_origin, flights, worst_delays_of
+from tessera.plans.flights import FLIGHTS_CTE, FLIGHTS_ZERO_CTE, flights, worst_delays_of
 from tessera.session import output_dir, read_table
 from tessera.plans.airports import AIRPORTS_CTE
 from tessera.sources.airports import first_listing, read_airports
@@ -108,6 +108,16 @@ def top_airports_by_rank(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return top_by_rank(pagerank(spark, data_dir), k)
 
 
+def busiest_from_routes(routes: DataFrame) -> str | None:
+    """The origin with the most flights (ties to the smallest code), from merged routes.
+
+    Equal to counting flights per origin, but reads the small routes table
+    instead of another pass over every flight.
+    """
+    row = G.out_degrees(routes).orderBy(F.desc("degree"), F.asc("code")).select("code").first()
+    return row["code"] if row else None
+
+
 def default_target(routes: DataFrame, source: str | None) -> str | None:
     """The code other than ``source`` with the most arriving flights (ties: smallest)."""
     row = (
@@ -119,9 +129,8 @@ def default_target(routes: DataFrame, source: str | None) -> str | None:
 
 def shortest_paths(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Least-distance path from ``source`` (default: busiest origin) to every airport."""
-    fl = flights(spark, data_dir).select("origin", "dest", "distance")
-    source = source if source is not None else busiest_origin(fl)
-    routes = G.merge_routes(fl).persist(StorageLevel.MEMORY_AND_DISK)
+    routes = routes_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    source = source if source is not None else busiest_from_routes(routes)
     return G.shortest_paths(routes, G.distinct_airports(routes), source)
 
 
@@ -142,9 +151,8 @@ def path_between(
 ) -> DataFrame:
     """Shortest route from ``source`` (default busiest origin) to ``target``
     (default the most-arrived-at other airport)."""
-    fl = flights(spark, data_dir).select("origin", "dest", "distance")
-    routes = G.merge_routes(fl).persist(StorageLevel.MEMORY_AND_DISK)
-    source = source if source is not None else busiest_origin(fl)
+    routes = routes_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    source = source if source is not None else busiest_from_routes(routes)
     target = target if target is not None else default_target(routes, source)
     return path_between_of(routes, source, target)
 
@@ -202,7 +210,7 @@ def flight_network_summary(
     base = report_dir or output_dir(spark, "flight_network_summary")
     fl = flights(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     routes = G.merge_routes(fl.select("origin", "dest", "distance")).persist(StorageLevel.MEMORY_AND_DISK)
-    busiest_from = busiest_origin(fl)
+    busiest_from = busiest_from_routes(routes)
     origin = origin if origin is not None else busiest_from
     source = source if source is not None else busiest_from
     target = target if target is not None else default_target(routes, source)

@@ -130,3 +130,8 @@ def test_shortest_path_ties(spark):
     with_direct = G.merge_routes(df.unionByName(spark.createDataFrame([Row(origin="S", dest="T", distance=10)])))
     got2 = {r.code: (r.distance, r.hops, r.path) for r in G.shortest_paths(with_direct, G.distinct_airports(with_direct), "S").collect()}
     assert got2["T"] == (10, 1, ["S", "T"])
+
+
+def test_busiest_origin_from_routes_equals_flight_count(spark, medium_dir):
+    fl = FL.flights(spark, medium_dir)
+    assert GR.busiest_from_routes(G.merge_routes(fl)) == FL.busiest_origin(fl)
