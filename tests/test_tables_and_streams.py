@@ -89,3 +89,16 @@ def test_stream_queries_on_table_file(spark, small_dir, scratch):
     again = ST.streaming_word_counts(spark, small_dir, state_dir=f"{scratch}/w")
     assert sorted(counts.collect()) == sorted(again.collect())
     assert ST.streaming_flight_ingest(spark, small_dir, state_dir=f"{scratch}/f").count() > 0
+
+
+def test_flight_table_layout_and_quarantine(spark, small_dir, scratch):
+    FT.load_flights_table(spark, small_dir, table_dir=scratch)
+    years = [d for d in os.listdir(f"{scratch}/flights") if d.startswith("year=")]
+    assert years and all(
+        any(m.startswith("month=") for m in os.listdir(f"{scratch}/flights/{y}")) for y in years
+    )
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    lines = spark.read.parquet(os.path.join(small_dir, "flight_lines.parquet"))
+    joined = quarantine.join(lines.select("line_id", F.col("line").alias("original")), "line_id")
+    assert joined.where(F.col("line") != F.col("original")).count() == 0
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"too_few_fields", "bad_integer"}
