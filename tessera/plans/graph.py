@@ -309,3 +309,39 @@ SELECT r.origin, r.dest, o.airport AS origin_airport, d.airport AS dest_airport,
        r.delayed_share
 FROM per_route r LEFT JOIN listed o ON o.iata = r.origin LEFT JOIN listed d ON d.iata = r.dest
 """
+
+# PageRank by delta propagation as a recursive query: each step reads only the
+# previous step's rows, and stops after the first step without a delta above
+# the tolerance.
+_PAGERANK_CTE = FLIGHTS_CTE.rstrip().rstrip(")") + """)
+, verts AS (SELECT origin AS code FROM flights UNION SELECT dest FROM flights)
+, links AS (
+    SELECT origin AS src, dest AS dst,
+           n_flights::DOUBLE / sum(n_flights) OVER (PARTITION BY origin) * 0.85 AS share, false AS is_self
+    FROM routes
+    UNION ALL SELECT code, code, NULL, true FROM verts
+)
+, deltas AS (
+    WITH RECURSIVE it(i, code, rank, delta) AS (
+        SELECT 0, code, 0.15::DOUBLE, 0.15::DOUBLE FROM verts
+        UNION ALL
+        SELECT p.i + 1, l.dst,
+               sum(CASE WHEN l.is_self THEN p.rank ELSE 0.0 END)
+                 + sum(CASE WHEN NOT l.is_self AND p.delta > 0.001 THEN p.delta * l.share ELSE 0.0 END),
+               sum(CASE WHEN NOT l.is_self AND p.delta > 0.001 THEN p.delta * l.share ELSE 0.0 END)
+        FROM (SELECT *, max(delta) OVER () AS top FROM it) p JOIN links l ON l.src = p.code
+        WHERE p.top > 0.001
+        GROUP BY p.i, l.dst
+    )
+    SELECT code, rank FROM it WHERE i = (SELECT max(i) FROM it)
+)
+, ranks AS (
+    SELECT code, rank * (SELECT count(*) FROM deltas) / (SELECT sum(rank) FROM deltas) AS rank FROM deltas
+)
+"""
+PAGERANK_SQL = _PAGERANK_CTE + "SELECT code, rank FROM ranks"
+TOP_AIRPORTS_BY_RANK_SQL = _PAGERANK_CTE + """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY round(rank, 6) DESC, code)::INTEGER AS position, code, rank FROM ranks
+) WHERE position <= 10
+"""

@@ -135,3 +135,10 @@ def test_shortest_path_ties(spark):
 def test_busiest_origin_from_routes_equals_flight_count(spark, medium_dir):
     fl = FL.flights(spark, medium_dir)
     assert GR.busiest_from_routes(G.merge_routes(fl)) == FL.busiest_origin(fl)
+
+
+def test_pagerank_matches_recursive_sql(spark, medium_dir):
+    from tests.oracle import assert_matches, connect
+    con = connect(medium_dir)
+    assert_matches(GR.pagerank(spark, medium_dir), con, GR.PAGERANK_SQL)
+    assert_matches(GR.top_airports_by_rank(spark, medium_dir), con, GR.TOP_AIRPORTS_BY_RANK_SQL)
