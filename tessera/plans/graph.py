@@ -345,3 +345,41 @@ SELECT * FROM (
     SELECT row_number() OVER (ORDER BY round(rank, 6) DESC, code)::INTEGER AS position, code, rank FROM ranks
 ) WHERE position <= 10
 """
+
+# Shortest paths as a keyed recursive query: each step relaxes the out-routes of
+# the vertices whose label changed in the previous step and keeps, per vertex,
+# the least (distance, hops, path) label.
+_SHORTEST_PATHS_CTE = FLIGHTS_CTE.rstrip().rstrip(")") + """)
+, verts AS (SELECT origin AS code FROM flights UNION SELECT dest FROM flights)
+, src AS (SELECT origin AS code FROM routes GROUP BY origin ORDER BY sum(n_flights) DESC, origin LIMIT 1)
+, tgt AS (
+    SELECT dest AS code FROM routes WHERE dest <> (SELECT code FROM src)
+    GROUP BY dest ORDER BY sum(n_flights) DESC, dest LIMIT 1
+)
+, best AS (
+    WITH RECURSIVE sp(code, distance, hops, path) USING KEY (code) AS (
+        SELECT code, 0::BIGINT, 0, [code] FROM src
+        UNION
+        SELECT code, distance, hops, path FROM (
+            SELECT r.dest AS code, p.distance + r.distance AS distance, p.hops + 1 AS hops,
+                   list_append(p.path, r.dest) AS path
+            FROM sp p JOIN routes r ON r.origin = p.code
+            LEFT JOIN recurring.sp b ON b.code = r.dest
+            WHERE b.code IS NULL
+               OR (p.distance + r.distance, p.hops + 1, list_append(p.path, r.dest)) < (b.distance, b.hops, b.path)
+            QUALIFY row_number() OVER (PARTITION BY r.dest ORDER BY p.distance + r.distance, p.hops + 1,
+                                       list_append(p.path, r.dest)) = 1
+        )
+    )
+    SELECT * FROM sp
+)
+"""
+SHORTEST_PATHS_SQL = _SHORTEST_PATHS_CTE + """
+SELECT v.code, b.distance::BIGINT AS distance, b.hops::INTEGER AS hops, b.path
+FROM verts v LEFT JOIN best b USING (code)
+"""
+PATH_BETWEEN_SQL = _SHORTEST_PATHS_CTE + """
+SELECT (SELECT code FROM src) AS source, (SELECT code FROM tgt) AS target,
+       b.distance::BIGINT AS distance, b.hops::INTEGER AS hops, b.path
+FROM (SELECT 1 AS one) o LEFT JOIN best b ON b.code = (SELECT code FROM tgt)
+"""

@@ -142,3 +142,10 @@ def test_pagerank_matches_recursive_sql(spark, medium_dir):
     con = connect(medium_dir)
     assert_matches(GR.pagerank(spark, medium_dir), con, GR.PAGERANK_SQL)
     assert_matches(GR.top_airports_by_rank(spark, medium_dir), con, GR.TOP_AIRPORTS_BY_RANK_SQL)
+
+
+def test_paths_match_recursive_sql(spark, medium_dir):
+    from tests.oracle import assert_matches, connect
+    con = connect(medium_dir)
+    assert_matches(GR.shortest_paths(spark, medium_dir), con, GR.SHORTEST_PATHS_SQL)
+    assert_matches(GR.path_between(spark, medium_dir), con, GR.PATH_BETWEEN_SQL)
