@@ -383,3 +383,22 @@ SELECT (SELECT code FROM src) AS source, (SELECT code FROM tgt) AS target,
        b.distance::BIGINT AS distance, b.hops::INTEGER AS hops, b.path
 FROM (SELECT 1 AS one) o LEFT JOIN best b ON b.code = (SELECT code FROM tgt)
 """
+
+_TOTAL_SQL = (
+    "TRY_CAST(carrier_delay::BIGINT + weather_delay + nas_delay + security_delay + late_aircraft_delay AS INTEGER)"
+)
+FLIGHT_NETWORK_SUMMARY_SQL = _PAGERANK_CTE.rstrip() + "\n" + _SHORTEST_PATHS_CTE[_SHORTEST_PATHS_CTE.index(", src AS"):] + f"""
+, profiles AS (
+    SELECT DISTINCT carrier_delay, weather_delay, nas_delay, late_aircraft_delay, security_delay, dest
+    FROM flights WHERE origin = (SELECT code FROM src)
+)
+SELECT (SELECT count(*) FROM flights)::BIGINT AS n_flights,
+       (SELECT count(*) FROM verts)::BIGINT AS n_airports,
+       (SELECT count(*) FROM routes)::BIGINT AS n_routes,
+       (SELECT count(*) FROM routes WHERE distance > 1000)::BIGINT AS n_long_routes,
+       (SELECT code FROM ranks ORDER BY round(rank, 6) DESC, code LIMIT 1) AS top_ranked,
+       (SELECT code FROM (SELECT origin AS code FROM flights UNION ALL SELECT dest FROM flights)
+        GROUP BY code ORDER BY count(*) DESC, code LIMIT 1) AS busiest,
+       (SELECT max({_TOTAL_SQL}) FROM profiles) AS worst_total_delay,
+       (SELECT b.distance FROM best b WHERE b.code = (SELECT code FROM tgt))::BIGINT AS path_miles
+"""

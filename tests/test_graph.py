@@ -149,3 +149,9 @@ def test_paths_match_recursive_sql(spark, medium_dir):
     con = connect(medium_dir)
     assert_matches(GR.shortest_paths(spark, medium_dir), con, GR.SHORTEST_PATHS_SQL)
     assert_matches(GR.path_between(spark, medium_dir), con, GR.PATH_BETWEEN_SQL)
+
+
+def test_network_summary_matches_sql(spark, medium_dir, scratch):
+    from tests.oracle import assert_matches, connect
+    summary = GR.flight_network_summary(spark, medium_dir, report_dir=scratch)
+    assert_matches(summary, connect(medium_dir), GR.FLIGHT_NETWORK_SUMMARY_SQL)
