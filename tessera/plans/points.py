@@ -146,3 +146,7 @@ WITH staged AS (
 READ_POINTS_SQL = POINTS_CTE + "SELECT line_id, dataset, x, y FROM points"
 NEAREST_CENTER_ASSIGNMENT_SQL = POINTS_CTE + "SELECT line_id, dataset, center_line_id, sq_dist FROM nearest"
 CLUSTERING_COST_SQL = POINTS_CTE + "SELECT dataset, 10 AS k, sum(sq_dist) AS cost FROM nearest GROUP BY dataset"
+REJECTED_POINT_LINES_SQL = POINTS_CTE + """
+SELECT p.line_id, p.file_name AS dataset, p.line, 'not_a_point' AS reason
+FROM point_lines p WHERE p.line_id NOT IN (SELECT line_id FROM points)
+"""

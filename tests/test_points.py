@@ -18,6 +18,7 @@ def con(medium_dir):
         (P.read_points, P.READ_POINTS_SQL),
         (P.nearest_center_assignment, P.NEAREST_CENTER_ASSIGNMENT_SQL),
         (P.clustering_cost, P.CLUSTERING_COST_SQL),
+        (P.rejected_point_lines, P.REJECTED_POINT_LINES_SQL),
     ],
 )
 def test_point_queries_match_sql(spark, medium_dir, con, query, sql):
