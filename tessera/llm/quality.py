@@ -124,9 +124,11 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_quality(docs: DataFrame, policy: str = "prose-1") -> DataFrame:
     """Rows of ``docs`` that pass a policy, with all their columns."""
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    judged = quality_ledger(whole.select(F.col("row").alias("doc_id"), F.col("row.text").alias("text")))
-    return judged.where(passes(F.col("failures"), policy)).select("doc_id.*")
+    # The measurements carry the whole row along in place of its id.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc_id"), "text")
+    kept = F.when(passes(F.col("failures"), policy), F.array("doc_id"))
+    # A filter would be pushed below the measurements and repeat them within each other; a generator isn't.
+    return quality_ledger(rows).select(F.inline(kept))
 
 
 def document_quality(spark: SparkSession, data_dir: str, policy: str = "prose-1") -> DataFrame:
