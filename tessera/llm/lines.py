@@ -80,7 +80,8 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
     )
     removed = scratch.keep(removed, "removed")
     scratch.drop("lines")
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(F.col("removed_from")), "left")
+    # Sorted and merged at any size: what is removed grows with the corpus.
+    joined = docs.join(removed.hint("merge"), docs["doc_id"].eqNullSafe(F.col("removed_from")), "left")
     left = F.array_join(
         F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains("removed_lines", _line_hash(line))), "\n"
     )

@@ -158,7 +158,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     groups = simhash_groups(docs, shingle_words)
     kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
     kept = Scratch(docs.sparkSession, "simhash-kept").keep(kept, "kept")
-    ids = kept.withColumnRenamed("doc_id", "kept_id")
+    # Sorted and merged at any size: the ids that stay grow with the corpus.
+    ids = kept.withColumnRenamed("doc_id", "kept_id").hint("merge")
     single = docs.join(ids.where("copies = 1"), docs["doc_id"] == F.col("kept_id"), "left_semi")
     result = single.union(docs.where(F.col("doc_id").isNull()))
     if kept.where("copies > 1").isEmpty():
