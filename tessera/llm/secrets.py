@@ -30,6 +30,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
 SIZE = len(ALPHABET) + 1
 #: Log-likelihood ratio, in nats for each pair of characters, from which a string counts as random.
 LEAST_RATIO = 0.7
+#: Sightings that the overall share of a character counts for, beside those after another character.
+PRIOR = 10
 #: Documents that serve as labelled samples, at most about so many.
 SAMPLE_DOCUMENTS = 10_000
 
@@ -89,21 +91,24 @@ def _pair(value: str, at: str) -> str:
 def character_ratios(samples: DataFrame) -> list[float]:
     """Log ratio of each character pair's probability in random strings and in identifiers.
 
-    Two first-order Markov models over ALPHABET, from ``value, is_random`` rows; pairs
-    never seen have the probability of half a sighting.  The driver gets one count
+    Two first-order Markov models over ALPHABET, from ``value, is_random`` rows.  The driver gets one count
     for each pair and class.
     """
     pairs = samples.where("length(value) > 1").select(
         "is_random", F.explode(F.expr(f"transform(sequence(1, length(value) - 1), i -> {_pair('value', 'i')})")).alias("pair")
     )
-    counts = {True: [0.5] * SIZE**2, False: [0.5] * SIZE**2}
+    counts = {True: [0] * SIZE**2, False: [0] * SIZE**2}
     for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] += n
-    totals = {k: [sum(v[i : i + SIZE]) for i in range(0, SIZE**2, SIZE)] for k, v in counts.items()}
-    return [
-        log(counts[True][i] / totals[True][i // SIZE]) - log(counts[False][i] / totals[False][i // SIZE])
-        for i in range(SIZE**2)
-    ]
+
+    def probabilities(found: list[int]) -> list[float]:
+        # What follows a rare character is taken from how common each character is at all.
+        after = [sum(found[j::SIZE]) + 0.5 for j in range(SIZE)]
+        share = [n / sum(after) for n in after]
+        before = [sum(found[i : i + SIZE]) for i in range(0, SIZE**2, SIZE)]
+        return [(found[i] + PRIOR * share[i % SIZE]) / (before[i // SIZE] + PRIOR) for i in range(SIZE**2)]
+
+    return [log(p / q) for p, q in zip(probabilities(counts[True]), probabilities(counts[False]))]
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
