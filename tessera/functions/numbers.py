@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits and an optional fraction.
-DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def strict_double(text: Column) -> Column:

@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+#: Training rows to a partition.
+ROWS_PER_PARTITION = 10_000
+
+
+def settled(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in partitions, and in an order, that depend on its rows alone.
+
+    Tree fitting takes its split candidates from a sample drawn partition by
+    partition.  With these, neither the files nor the cluster change the model.
+    """
+    partitions = df.count() // ROWS_PER_PARTITION + 1
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
 

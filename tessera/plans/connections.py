@@ -16,6 +16,7 @@ from tessera.functions.labels import ATTACK_CATEGORY, CATEGORY_ID
 from tessera.operators import features as FT
 from tessera.operators import metrics as M
 from tessera.operators import models as ML
+from tessera.operators.partitioning import settled
 from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import connections as src
 
@@ -62,7 +63,8 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection: dictionary codes of protocol, service and flag (null if unseen in training)."""
-    conns = read_connections(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    conns = read_connections(spark, data_dir).select("line_id", "split", *src.CATEGORICAL_FIELDS)
+    conns = conns.persist(StorageLevel.MEMORY_AND_DISK)
     dictionary = _dictionary(conns).persist(StorageLevel.MEMORY_AND_DISK)
     coded = FT.encode_categories(conns.select("line_id", *src.CATEGORICAL_FIELDS), dictionary, src.CATEGORICAL_FIELDS)
     return coded.select(
@@ -85,7 +87,7 @@ def connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = ML.as_vectors(connection_features(spark, data_dir))
-    train = ML.with_classes(ML.spread(feats.where(F.col("split") == "train")), N_CLASSES).persist(
+    train = ML.with_classes(settled(feats.where(F.col("split") == "train"), "line_id"), N_CLASSES).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     test = ML.spread(feats.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ML
+from tessera.operators.partitioning import settled
 from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import digits as src
 
@@ -37,7 +38,7 @@ def rejected_digit_lines(spark: SparkSession, data_dir: str, n_features: int = s
 def _train_test(spark: SparkSession, data_dir: str, n_features: int) -> tuple[DataFrame, DataFrame]:
     vecs = ML.as_vectors(src.dense_features(read_digits(spark, data_dir, n_features)))
     vecs = vecs.select("line_id", "split", "label", "features")
-    train = ML.with_classes(ML.spread(vecs.where(F.col("split") == "train")), N_CLASSES).persist(
+    train = ML.with_classes(settled(vecs.where(F.col("split") == "train"), "line_id"), N_CLASSES).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     test = ML.spread(vecs.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)

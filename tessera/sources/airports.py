@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tessera.operators.rows import keep_rows
 
-_Q = r'"((?:[^"\\]|\\.)*)"'          # a quoted value, group = its raw text
+# A quoted value, group = its raw text.  Nothing in it is tried twice, so long values need no deep stack.
+_Q = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _QB = r'(?:' + _Q + r'|([^",]*))'    # quoted or bare value (two groups)
 _BARE = r'([^",]*)'
 _SEP = r"\s*,\s*"
 # Full-line shape of an airport record; groups 1-9 hold the field texts.
 AIRPORT_SHAPE = r"^\s*" + _SEP.join([_Q, _Q, _QB, _QB, _Q, _BARE, _BARE]) + r"\s*$"
 # A coordinate: optional minus, digits with at most one dot, at least one digit.
-COORDINATE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+COORDINATE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 HEADER_PATTERN = r'^\s*"iata"\s*(,|$)'
 BLANK_EDGES = r"^\s+|\s+$"
 

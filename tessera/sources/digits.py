@@ -17,7 +17,7 @@ from tessera.functions.numbers import DECIMAL_PATTERN
 from tessera.operators.rows import keep_rows
 
 # An ``index:value`` item: signed integer index, signed decimal value.
-PAIR_PATTERN = "^[+-]?[0-9]+:[+-]?[0-9]+(\\.[0-9]+)?$"
+PAIR_PATTERN = "^[+-]?[0-9]+:[+-]?[0-9]+(\\.[0-9]+)?\\z"
 N_FEATURES = 784
 
 
@@ -66,7 +66,7 @@ def parse_digit_lines(lines: DataFrame, n_features: int = N_FEATURES) -> DataFra
         "line_id", "split", "line",
         F.col("_label").try_cast("double").alias("label"),
         F.lit(n_features).cast("int").alias("size"),
-        F.transform("_idx", lambda i: (i - 1).try_cast("int")).alias("indices"),
+        F.transform("_idx", lambda i: F.when(i.between(1, n_features), i - 1).cast("int")).alias("indices"),
         F.col("_val").alias("values"),
         status.alias("status"),
     )

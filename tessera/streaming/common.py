@@ -27,7 +27,9 @@ def stream_table(spark: SparkSession, source: str, schema: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -63,7 +65,8 @@ def run_stream(
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink table (without its ``batch_id``), or an empty table before the first batch."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        # The schema is given, since a table of batches without rows has no file to take it from.
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

@@ -45,3 +45,20 @@ def test_tree_beats_majority_and_ignores_partitioning(spark, medium_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.prediction for r in again] == [r.prediction for r in preds]
+
+
+def test_index_below_the_smallest_number_is_refused(spark):
+    df = spark.createDataFrame([Row(line_id=1, file_name="digits_test_000.txt", line=f"3 {-2**63}:1")])
+    assert src.rejected_digit_lines(df).first().reason == "bad_index"
+
+
+def test_large_training_sets_give_equal_trees_however_stored(spark, scratch):
+    rows = spark.range(12_000).selectExpr(
+        "id as line_id", "if(id % 6 = 0, 'digits_test_0.txt', 'digits_train_0.txt') as file_name",
+        "concat(pmod(hash(id), 10), ' 1:', 1 + pmod(hash(id, 1), 250), ' 2:', 1 + pmod(hash(id), 10) * 20 + pmod(hash(id, 2), 40)) as line",
+    )
+    found = []
+    for files in (1, 9):
+        rows.repartition(files).write.parquet(f"{scratch}/{files}/digit_lines.parquet")
+        found.append(D.tree_predict(spark, f"{scratch}/{files}", n_features=2).orderBy("line_id").collect())
+    assert found[0] == found[1] and len(found[0]) == 2000

@@ -44,3 +44,15 @@ def test_digit_lines_law(spark, odd_dir):
 def test_point_lines_law(spark, odd_dir):
     lines = read_table(spark, odd_dir, "point_lines")
     assert points.read_points(lines).count() + points.rejected_point_lines(lines).count() == lines.count()
+
+
+def test_long_quoted_fields_and_trailing_returns(spark):
+    from tessera.sources import airports, points
+
+    name, quotes = "x" * 100_000, '\\"' * 10_000
+    lines = [f'"AAA","{name}","b","c","USA",1.5,2.5', f'"BBB","{quotes}","b","c","USA",1.5,2.5']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    found = {r.iata: r.airport for r in airports.read_airports(df).collect()}
+    assert found == {"AAA": name, "BBB": '"' * 10_000}
+    df = spark.createDataFrame([(1, "points_b.tsv", "1.5\t2\r"), (2, "points_b.tsv", "1.5\t2")], "line_id bigint, file_name string, line string")
+    assert [r.line_id for r in points.read_points(df).collect()] == [2]

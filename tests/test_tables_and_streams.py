@@ -102,3 +102,38 @@ def test_flight_table_layout_and_quarantine(spark, small_dir, scratch):
     joined = quarantine.join(lines.select("line_id", F.col("line").alias("original")), "line_id")
     assert joined.where(F.col("line") != F.col("original")).count() == 0
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"too_few_fields", "bad_integer"}
+
+
+def _feed(spark, rows):
+    """Made-up feed lines: ``(line_id, file_name, flight number, tail number or None for a broken line)``."""
+    line = "2008,{month},3,4,1955,1955,2211,2225,WN,{number},{tail},128,150,116,{late},8,IAD,TPA,810,4,8,0,,0,{late},0,0,0,0"
+    lines = [
+        (i, file, i, "broken" if tail is None else line.format(month=month, number=number, tail=tail, late=20))
+        for i, file, month, number, tail in rows
+    ]
+    return spark.createDataFrame(lines, "line_id bigint, file_name string, line_no bigint, line string")
+
+
+def test_deliveries_merge_into_the_stored_table(spark, scratch):
+    for i, rows in enumerate([[(1, "a", 1, 7, "N1"), (2, "a", 1, 8, "N2")], [(3, "b", 1, 8, "N3")], [(3, "b", 1, 8, "N3")]]):
+        _feed(spark, rows).write.parquet(f"{scratch}/{i}/flight_lines.parquet")
+        table = FT.upsert_flights(spark, f"{scratch}/{i}", table_dir=f"{scratch}/table")
+        assert {r.flight_num: r.tail_num for r in table.collect()} == ({7: "N1", 8: "N2"} if i == 0 else {7: "N1", 8: "N3"})
+
+
+def test_reload_leaves_each_line_once(spark, scratch):
+    for i, month in enumerate((1, 2)):
+        _feed(spark, [(1, "a", month, 7, "N1")]).write.parquet(f"{scratch}/{i}/flight_lines.parquet")
+        table = FT.load_flights_table(spark, f"{scratch}/{i}", table_dir=f"{scratch}/table")
+        assert [(r.line_id, r.month) for r in table.collect()] == [(1, month)]
+
+
+def test_feed_of_refused_lines_gives_empty_tables(spark, scratch):
+    _feed(spark, [(1, "a", 1, 7, None)]).write.parquet(f"{scratch}/in/flight_lines.parquet")
+    assert FT.load_flights_table(spark, f"{scratch}/in", table_dir=f"{scratch}/table").count() == 0
+    assert ST.streaming_flight_ingest(spark, f"{scratch}/in", state_dir=f"{scratch}/state").count() == 0
+
+
+def test_stream_reads_a_table_folder_by_uri(spark, scratch):
+    _feed(spark, [(1, "a", 1, 7, "N1"), (2, "a", 1, 8, "N2")]).repartition(2).write.parquet(f"{scratch}/in/flight_lines.parquet")
+    assert ST.streaming_flight_ingest(spark, f"file://{scratch}/in", state_dir=f"{scratch}/state").count() == 2
