@@ -19,6 +19,8 @@ from tessera.session import read_table
 SEQUENCE_TOKENS = 2048
 #: Id put after each document's own ids.
 END_ID = 1
+#: Strings of the vocabulary that are one token wherever they stand in a text.
+WHOLE_STRINGS = {"<|endoftext|>": 50256}
 #: So many partly filled windows stay open in a task before they are poured together.
 OPEN_WINDOWS = 256
 
@@ -31,10 +33,10 @@ PIECE_SCHEMA = (
 
 @lru_cache(maxsize=1)
 def byte_bpe(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The 50k byte-level BPE vocabulary; special tokens' strings in a text are ordinary text."""
+    """The 50k byte-level BPE vocabulary."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=WHOLE_STRINGS)
 
 
 class SumOfSquaresPacker:
@@ -146,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOK
         for part in batches:
             found: list[tuple] = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids = np.append(ids, END_ID).astype("<u4")
                 for piece in _pieces(doc_id, ids, size):
                     found.extend(rows(packer.place(piece)))

@@ -23,7 +23,7 @@ def prose(seed: int, n: int) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     long = prose(1, 3000)
-    texts = [None, "", " \t\n", "one", "Two words", long, long, long.upper(), long + " end", prose(2, 200), "é ü ß\x85x", "a\na\n\nb\na"]
+    texts = [None, "", " \t\n", "one", "Two words", long, long, long.upper(), long + " end", prose(2, 200), "é ü ß\x85x<|endoftext|> <|endoftext|>", "a\na\n\nb\na"]
     rows = [(i, t, "en", f"s{i % 3}", None) for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[5], (None, "no id", None, None, None)], SCHEMA)
 
@@ -95,7 +95,7 @@ def test_packing_is_a_round_trip(docs, empty):
     for r in docs.collect():
         ids = reference.encode(r.text or "", add_special_tokens=False).ids
         assert tokens[r.doc_id] == (len(ids) + 1) * (2 if r.doc_id == 5 else 1)
-        assert packing.byte_bpe(folder).encode_ordinary(r.text or "") == ids
+        assert packing.byte_bpe(folder).encode(r.text or "", allowed_special="all") == ids
     windows = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == windows.get(r.sequence_id, 0)
