@@ -20,6 +20,7 @@ from tessera.plans.flights import FLIGHTS_CTE, FLIGHTS_ZERO_CTE, flights, worst_
 from tessera.session import output_dir, read_table
 from tessera.plans.airports import AIRPORTS_CTE
 from tessera.sources.airports import first_listing, read_airports
+from tessera.sources.flights import DELAY_CAUSES
 
 
 def routes_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +209,8 @@ def flight_network_summary(
     tables under ``report_dir``, and returns one row of headline values.
     """
     base = report_dir or output_dir(spark, "flight_network_summary")
-    fl = flights(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    used = flights(spark, data_dir).select("origin", "dest", "distance", *DELAY_CAUSES)
+    fl = used.persist(StorageLevel.MEMORY_AND_DISK)
     routes = G.merge_routes(fl.select("origin", "dest", "distance")).persist(StorageLevel.MEMORY_AND_DISK)
     busiest_from = busiest_from_routes(routes)
     origin = origin if origin is not None else busiest_from

@@ -9,9 +9,10 @@ each query with its statement.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import normalized_words as words_in
 from tessera.operators import words as W
 from tessera.session import output_dir, read_lines, read_table, write_and_read
 
@@ -95,6 +96,25 @@ def word_statistics(
     return result
 
 
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each book (file) apart: frequent in it, and in few others.
+
+    Lines are counted into one row per book and word before anything is ranked.
+    """
+    lines = read_lines(spark, data_dir, "text_lines")
+    words = lines.select("file_name", F.explode(words_in(F.col("line"))).alias("word"))
+    counts = write_and_read(
+        words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), output_dir(spark, "book_keywords")
+    )
+    books = counts.select("file_name").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(books) / F.col("n_books")), 6))
+    position = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word")))
+    return scored.withColumn("position", position).where(F.col("position") <= k).select(
+        "file_name", "position", "word", "n", "n_books", "score"
+    )
+
+
 # Plain-SQL statements of the same results over a view ``text_lines``.
 WORDS_CTE = r"""
 WITH pieces AS (
@@ -137,3 +157,18 @@ WORD_STATISTICS_SQL = WORDS_CTE + """
 SELECT r.position, r.word, r.n, t.total_words, t.vocabulary_size, t.hapax_count
 FROM ranked r, totals t WHERE r.position <= 10
 """
+BOOK_KEYWORDS_SQL = r"""
+WITH words AS (
+    SELECT file_name, regexp_replace(lower(unnest(string_split_regex(line, '[ \r\n]'))), '[^a-z]', '', 'g') AS word FROM text_lines
+), counts AS (
+    SELECT file_name, word, count(*)::BIGINT AS n FROM words WHERE word <> '' GROUP BY file_name, word
+), spread AS (
+    SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS n_books, (SELECT count(DISTINCT file_name) FROM counts) AS books
+    FROM counts
+), scored AS (
+    SELECT file_name, word, n, n_books, round(n * ln(books / n_books), 6) AS score FROM spread
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word)::INTEGER AS position FROM scored
+)
+SELECT file_name, position, word, n, n_books, score FROM ranked WHERE position <= 10
+"""

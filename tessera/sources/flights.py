@@ -54,6 +54,12 @@ BLANKS = "[ \\t\\r\\n]"
 NA_MODES = ("drop", "zero")
 
 
+def split_fields(line: Column) -> Column:
+    """Fields of a feed line, without the blanks around them."""
+    trimmed = F.regexp_replace(F.coalesce(line, F.lit("")), f"^{BLANKS}+|{BLANKS}+$", "")
+    return F.split(trimmed, f"{BLANKS}*,{BLANKS}*")
+
+
 def parse_flight_lines(lines: DataFrame, na: str = "drop", keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every line of ``lines`` (``line_id, line`` plus ``keep`` columns).
 
@@ -63,10 +69,7 @@ def parse_flight_lines(lines: DataFrame, na: str = "drop", keep: tuple[str, ...]
     """
     if na not in NA_MODES:
         raise ValueError(f"na must be one of {NA_MODES}, got {na!r}")
-    trimmed = F.regexp_replace(F.coalesce(F.col("line"), F.lit("")), f"^{BLANKS}+|{BLANKS}+$", "")
-    split = lines.select(
-        "line_id", *keep, "line", F.split(trimmed, f"{BLANKS}*,{BLANKS}*").alias("_f")
-    )
+    split = lines.select("line_id", *keep, "line", split_fields(F.col("line")).alias("_f"))
     # The integer fields are checked together: their texts, comma-joined, must
     # match one pattern (a missing field shortens the join and fails it).  Only
     # then are they typed with try_cast (null outside the 32-bit range); casting

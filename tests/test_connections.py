@@ -98,3 +98,12 @@ def test_forest_has_five_classes_even_if_training_lacks_one(spark):
     train = ML.with_classes(ML.as_vectors(spark.createDataFrame(rows)), 5)
     model = ML.forest(3, 3).fit(train)
     assert model.numClasses == 5
+
+
+def test_forest_reports_obey_their_laws(spark, small_dir):
+    labels = [r.label for r in C.connection_features(spark, small_dir).where("split = 'test'").collect()]
+    commonest = max(map(labels.count, set(labels))) / len(labels)
+    for r in C.intrusion_forest_sweep(spark, small_dir, tree_counts=(3, 6), max_depth=6).collect():
+        assert r.error + r.accuracy == pytest.approx(1) and r.accuracy > commonest
+    table = C.intrusion_forest_report(spark, small_dir, n_trees=4, max_depth=6).collect()
+    assert sum(r.support for r in table) == sum(r.predicted for r in table) == len(labels)

@@ -62,3 +62,14 @@ def test_large_training_sets_give_equal_trees_however_stored(spark, scratch):
         rows.repartition(files).write.parquet(f"{scratch}/{files}/digit_lines.parquet")
         found.append(D.tree_predict(spark, f"{scratch}/{files}", n_features=2).orderBy("line_id").collect())
     assert found[0] == found[1] and len(found[0]) == 2000
+
+
+@pytest.mark.parametrize("sweep", [{"depths": (3, 5)}, {"bins": (4, 16)}])
+def test_tree_sweeps_obey_their_laws(spark, medium_dir, sweep):
+    job = D.digit_tree_depth_sweep if "depths" in sweep else D.digit_tree_bins_sweep
+    labels = [r.label for r in D.read_digits(spark, medium_dir).where("split = 'test'").collect()]
+    rows = job(spark, medium_dir, **sweep).collect()
+    assert [sorted(r[0] for r in rows)] == [list(v) for v in sweep.values()]
+    for r in rows:
+        assert r.error + r.accuracy == pytest.approx(1)
+        assert r.accuracy > max(map(labels.count, set(labels))) / len(labels)

@@ -1,7 +1,8 @@
 import gzip
 import os
 
-from tessera.sources import connections, files, flights
+from tessera.sources import airports, connections, files, flights
+from tessera.sources.flight_tables import upsert_flights_table
 
 
 GOOD = "2008,1,3,4,1141,1100,1341,1300,AO,7351,N13,120,120,100,41,41,A21,A37,1193,8,12,0,,0,10,5,0,5,40"
@@ -39,3 +40,31 @@ def test_write_report_round_trips(spark, scratch):
     for fmt in ("parquet", "json", "csv", "orc"):
         back = files.write_report(df, os.path.join(scratch, fmt), fmt)
         assert sorted(back.collect()) == sorted(df.collect()), fmt
+
+
+def test_lines_are_numbered_alike_however_files_are_divided(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    texts = {"b+ é%20.txt": "".join(f"line {i}" + ("\n", "\r\n", "\n\n")[i % 3] for i in range(3000)), "a.txt": "one\rtwo", "none.txt": ""}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = sorted(files.read_text_files(spark, folder).collect())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        assert sorted(files.read_text_files(spark, folder).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, text in texts.items():
+        assert [(r.line_no, r.line) for r in whole if r.file_name == name] == list(enumerate(text.splitlines(), 1))
+    assert sorted(r.line_id for r in whole) == list(range(1, len(whole) + 1))
+
+
+def test_delivered_feed_and_airport_files_are_parsed(spark, scratch):
+    for name, text in (("feed", GOOD + "\n"), ("airports", 'iata,airport,city,state,country,lat,long\n"00M","Thigpen","Bay Springs","MS","USA",31.95,-89.23\n')):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "part.csv"), "w") as fh:
+            fh.write(text)
+    assert upsert_flights_table(files.read_text_files(spark, f"{scratch}/feed"), f"{scratch}/table").count() == 1
+    assert [r.iata for r in airports.read_airports(files.read_text_files(spark, f"{scratch}/airports")).collect()] == ["00M"]

@@ -23,6 +23,7 @@ def con(medium_dir):
         (T.sorted_words, T.SORTED_WORDS_SQL),
         (T.top_words, T.TOP_WORDS_SQL),
         (T.word_statistics, T.WORD_STATISTICS_SQL),
+        (T.book_keywords, T.BOOK_KEYWORDS_SQL),
     ],
 )
 def test_text_queries_match_sql(spark, medium_dir, con, query, sql):
