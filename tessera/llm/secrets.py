@@ -21,15 +21,24 @@ FORMATS = {
     "access": ("AKIA[A-Z0-9]{14,}", 0, 18, "contains({text}, 'AKIA')"),
     "hex": ("[0-9a-f]{16,}", 0, 16, "{text} rlike '[0-9a-f]{16}'"),
 }
-#: Strings that may be secrets of no known format, in texts that have a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that may be secrets of no known format.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 RANDOM = "random"
+#: Shorter candidates are often identifiers that end in a number, or numbers.
+LONG = 20
+#: First digits and lengths of payment cards.
+CARD = "^(4[0-9]{15}([0-9]{3})?|5[0-9]{15}|2[2-7][0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12}|35[0-9]{14}|6[0-9]{15,18})$"
 
 #: Characters that the models tell apart; all others count as one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
 SIZE = len(ALPHABET) + 1
 #: Log-likelihood ratio, in nats for each pair of characters, from which a string counts as random.
 LEAST_RATIO = 0.7
+#: Least ratio of a whole string, which asks more of each pair in a short one.
+LEAST_EVIDENCE = 10
+#: Share of a uniform choice of characters in the model of random strings, since the known secrets are of few
+#: alphabets, and in that of identifiers, so that a single rare pair does not decide.
+UNIFORM = {True: 0.5, False: 0.01}
 #: Sightings that the overall share of a character counts for, beside those after another character.
 PRIOR = 10
 #: Documents that serve as labelled samples, at most about so many.
@@ -91,8 +100,8 @@ def _pair(value: str, at: str) -> str:
 def character_ratios(samples: DataFrame) -> list[float]:
     """Log ratio of each character pair's probability in random strings and in identifiers.
 
-    Two first-order Markov models over ALPHABET, from ``value, is_random`` rows.  The driver gets one count
-    for each pair and class.
+    Two first-order Markov models over ALPHABET, from ``value, is_random`` rows, each mixed with a uniform choice.
+    Pairs with a separator count for neither.  The driver gets one count for each pair and class.
     """
     pairs = samples.where("length(value) > 1").select(
         "is_random", F.explode(F.expr(f"transform(sequence(1, length(value) - 1), i -> {_pair('value', 'i')})")).alias("pair")
@@ -101,23 +110,29 @@ def character_ratios(samples: DataFrame) -> list[float]:
     for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] += n
 
-    def probabilities(found: list[int]) -> list[float]:
+    def probabilities(is_random: bool) -> list[float]:
+        found, uniform = counts[is_random], UNIFORM[is_random]
         # What follows a rare character is taken from how common each character is at all.
         after = [sum(found[j::SIZE]) + 0.5 for j in range(SIZE)]
         share = [n / sum(after) for n in after]
         before = [sum(found[i : i + SIZE]) for i in range(0, SIZE**2, SIZE)]
-        return [(found[i] + PRIOR * share[i % SIZE]) / (before[i // SIZE] + PRIOR) for i in range(SIZE**2)]
+        seen = [(found[i] + PRIOR * share[i % SIZE]) / (before[i // SIZE] + PRIOR) for i in range(SIZE**2)]
+        return [uniform / SIZE + (1 - uniform) * p for p in seen]
 
-    return [log(p / q) for p, q in zip(probabilities(counts[True]), probabilities(counts[False]))]
+    plain = [character.isalnum() for character in " " + ALPHABET]
+    ratios = [log(p / q) for p, q in zip(probabilities(True), probabilities(False))]
+    return [ratio if plain[i // SIZE] and plain[i % SIZE] else 0.0 for i, ratio in enumerate(ratios)]
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Secrets in every row's whole text: ``doc_id, spans``, ordered by start.
 
     A span has ``start, end`` (code points, end exclusive), ``kind`` and ``value``.  Kinds
-    are those of FORMATS, and ``random`` for other strings of 20 characters or more
-    with a digit, whose characters follow the model of random strings rather than that of
-    identifiers; these do not overlap the others.  ``samples`` (``value, is_random``)
+    are those of FORMATS, and ``random`` for other strings of 12 characters or more
+    whose characters follow the model of random strings rather than that of
+    identifiers; these do not overlap the others.  The models cannot tell a short number from
+    another, so one without letters is ``random`` if it is a valid number of a payment card.
+    ``samples`` (``value, is_random``)
     train the models; by default the documents' own known secrets and words do.  Null
     texts have no secrets, repeated rows come out each time, other columns are ignored.
     """
@@ -125,11 +140,17 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     ratios = character_ratios(labelled_samples(known) if samples is None else samples)
     # A string, since an array literal of thousands of numbers would be as many expressions.
     table = "cast(split('" + " ".join(f"{x:.4f}" for x in ratios) + "', ' ') as array<double>)"
-    ratio = f"aggregate(sequence(1, length(c.value) - 1), 0D, (a, i) -> a + get({table}, {_pair('c.value', 'i')}))"
-    test = "{text} rlike '[0-9]' and {text} rlike " + f"r'{CANDIDATE}'"
-    others = known.withColumn("candidates", F.expr(_spans("text", RANDOM, CANDIDATE, 0, 20, test)))
-    apart = f"""filter(candidates, c -> c.value rlike '[0-9]' and not exists(known, k -> k.start < c.end and c.start < k.end)
-        and {ratio} >= {LEAST_RATIO} * (length(c.value) - 1))"""
+    ratio = f"aggregate(sequence(1, length(v) - 1), 0D, (a, i) -> a + get({table}, {_pair('v', 'i')}))"
+    # In short strings a run of digits counts as one: identifiers end in numbers, and dates are made of them.
+    scored = f"if(length(c.value) < {LONG}, regexp_replace(c.value, '[0-9]+', '0'), c.value)"
+    is_random = f"exists(array({scored}), v -> {ratio} >= greatest({LEAST_EVIDENCE}, {LEAST_RATIO} * (length(c.value) - 1)))"
+    digits = "regexp_replace(c.value, '[^0-9]', '')"
+    is_card = f"({digits} rlike '{CARD}' and luhn_check({digits}))"
+    lettered = f"(c.value rlike '[A-Za-z]' or length(c.value) >= {LONG} and c.value rlike '[0-9]')"
+    test = "{text} rlike " + f"r'{CANDIDATE}'"
+    others = known.withColumn("candidates", F.expr(_spans("text", RANDOM, CANDIDATE, 0, 12, test)))
+    apart = f"""filter(candidates, c -> not exists(known, k -> k.start < c.end and c.start < k.end)
+        and if({lettered}, {is_random}, {is_card}))"""
     return others.select("doc_id", F.expr(f"array_sort(concat(known, {apart}))").alias("spans"))
 
 

@@ -151,6 +151,18 @@ def test_secrets_of_known_and_unknown_formats(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_short_and_letter_only_secrets(spark):
+    # Made-up keys, and card numbers that card networks publish for tests.
+    secret = ["q7Gx2ZkV9bTm", "Wq8ZtB3xKf7LmR2p", "xKqZvWbTgJpRfYhNcXdM", "378282246310005", "4111-1111-1111-1111"]
+    plain = ["1718000000123", "378282246310006", "-" * 30, "letter/paper15756", "2024-01-15T12", "windowletterpaperunder", "anothernumber"]
+    docs = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(secret + plain)], "doc_id int, text string")
+    chosen = random.Random(3)
+    samples = [("".join(chosen.choices("0123456789abcdef", k=40)), True) for _ in range(200)]
+    samples += [(w, False) for w in "another very long identifier of words window letter paper under number value".split()] * 40
+    found = secrets.find_secrets(docs, spark.createDataFrame(samples, "value string, is_random boolean")).collect()
+    assert {r.doc_id: [s.value for s in r.spans] for r in found} == {i: [v] if v in secret else [] for i, v in enumerate(secret + plain)}
+
+
 def test_mix_meets_its_targets(spark, empty):
     vocabulary = {"a": "red blue green", "b": "un deux trois", "c": "eins zwei drei"}
     chosen = random.Random(5)
