@@ -179,12 +179,22 @@ def _shard(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def distinct_vectors(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different vectors in order of appearance, and which of them each row is.
+
+    Graphs hold one node for each: copies would fill each other's links, and be lost beyond DEGREE of them.
+    """
+    places: dict[bytes, int] = {}
+    which = np.array([places.setdefault(vector.tobytes(), len(places)) for vector in vectors + 0.0])  # no negative zeros
+    return vectors[np.unique(which, return_index=True)[1]], which
+
+
 def build_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row with the ids, vectors and graph of a shard."""
+    """One row with the ids and vectors of a shard, and the graph of its distinct vectors."""
     rows = rows.sort_values("vec_id", kind="stable")
     vectors = _shard(rows["vector"])
     unit = vectors / np.linalg.norm(vectors / np.abs(vectors).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(vectors).max(1, keepdims=True)
-    graph = SmallWorld(unit.astype(np.float32))
+    graph = SmallWorld(distinct_vectors(unit.astype(np.float32))[0])
     first = rows.iloc[0]
     return pd.DataFrame(
         {
@@ -218,17 +228,19 @@ def _spanning_links(links: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator
 def link_shards(pair: pd.DataFrame, least: float = LEAST_COSINE) -> pd.DataFrame:
     """Links between two shards, or within one: ``row_id, n_links, root``.
 
-    Each shard's vectors are searched in the other's graph, and the cosine of what is
-    found is verified in double precision.  A vector's links are counted, not listed.
+    Each shard's distinct vectors are searched in the other's graph; what is found holds for all
+    their copies, and its cosine is verified in double precision.  A vector's links are counted, not listed.
     """
     shards = []
     for row in pair.sort_values("shard").itertuples():
         unit = np.frombuffer(row.unit).reshape(row.n, row.width)
-        layers = list(np.frombuffer(row.layers, np.int32).reshape(-1, row.n, DEGREE))
-        shards.append((np.frombuffer(row.ids, np.int64), unit, SmallWorld(unit.astype(np.float32), layers)))
-    (a, unit_a, graph_a), (b, unit_b, graph_b) = shards[0], shards[-1]
+        distinct, which = distinct_vectors(unit.astype(np.float32))
+        layers = list(np.frombuffer(row.layers, np.int32).reshape(-1, len(distinct), DEGREE))
+        shards.append((np.frombuffer(row.ids, np.int64), unit, which, SmallWorld(distinct, layers)))
+    (a, unit_a, which_a, graph_a), (b, unit_b, which_b, graph_b) = shards[0], shards[-1]
     links = graph_b.links(graph_a.vectors, least - SLACK)
     links |= (links if len(shards) == 1 else graph_a.links(graph_b.vectors, least - SLACK)).T
+    links = links[which_a][:, which_b]
     for at in range(0, len(a), BATCH):
         row, column = np.nonzero(links[at : at + BATCH])
         for part in range(0, len(row), 1 << 16):

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import embeddings, html_text, warc
@@ -63,3 +64,13 @@ def test_vector_links_match_a_full_scan(spark, monkeypatch, shard):
     assert len(found) == 485 and all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
     wrong = sum(found[i].n_links != links[i].sum() for i in range(480))
     assert wrong <= 5 and sum(found[i].component_id != root[i] for i in range(480)) <= 5
+
+
+def test_equal_vectors_are_all_linked():
+    chosen = np.random.default_rng(2)
+    vectors = chosen.standard_normal((8192, 32))
+    copies = chosen.permutation(np.setdiff1d(np.arange(8192), np.arange(0, 8192, 64)))[:60]  # none that the audit samples
+    vectors[copies] = vectors[copies[0]]
+    rows = pd.DataFrame({"row_id": range(8192), "vec_id": range(8192), "vector": list(vectors), "label": "x", "width": 32, "shard": 0, "shards": 1})
+    found = embeddings.link_shards(embeddings.build_shard(rows)).set_index("row_id")
+    assert (found.loc[copies, "n_links"] == 59).all() and (found.loc[copies, "root"] == copies.min()).all()
