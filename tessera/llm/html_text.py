@@ -20,7 +20,7 @@ _SPACE = re.compile(r"[ \t\n\f\r]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title datalist iframe object svg canvas audio video select textarea".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object canvas audio video".split())
 #: Elements whose content is text alone, up to their own end tag.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Blocks with an empty line around them, and blocks that only start a new line.
@@ -29,6 +29,16 @@ PLAIN = frozenset(
     "html body div section article aside header footer nav main address form fieldset li dt dd figcaption "
     "details summary legend tr caption center hgroup search".split()
 )
+#: Form fields and drawn texts start a new line too, but may stand in a paragraph.
+FIELDS = frozenset("select optgroup option".split())
+DRAWN_TEXTS = frozenset("text foreignobject".split())
+#: Parts of a drawing that are not shown where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker metadata desc".split())
+#: Start tags that end a drawing whose end tag is missing.
+NOT_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption".split())
 #: Start tags that end an open element, and the elements beyond which they don't look for it.
 IMPLIED_ENDS = {
@@ -42,17 +52,22 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"optgroup"}, {"select"}),
 }
 #: Tables within so many others are laid out as plain blocks.
 MAX_NESTED_TABLES = 8
 
 
 class Element:
-    __slots__ = ("tag", "children", "unseen", "span", "start")
+    __slots__ = ("tag", "children", "unseen", "span", "start", "label", "drawing", "mute")
 
     def __init__(self, tag: str, unseen: bool = False, span: int = 1, start: int = 1):
         self.tag, self.unseen, self.span, self.start = tag, unseen, span, start
         self.children: list[Element | str] = []
+        self.label = ""
+        #: Whether the content is a drawing's, and whether text that stands directly in it is not shown.
+        self.drawing = self.mute = False
 
 
 def _number(value: str | None, default: int, most: int) -> int:
@@ -64,7 +79,19 @@ def _element(tag: str, attributes: str) -> Element:
         return Element(tag, tag in UNSEEN)
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     unseen = tag in UNSEEN or "hidden" in found or bool(_UNSEEN_STYLE.search(found.get("style", "")))
-    return Element(tag, unseen, max(1, _number(found.get("colspan"), 1, 1000)), _number(found.get("start"), 1, 10**9))
+    element = Element(tag, unseen, max(1, _number(found.get("colspan"), 1, 1000)), _number(found.get("start"), 1, 10**9))
+    element.label = unescape(found.get("label", ""))
+    return element
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    last = None
+    for last in _ATTRIBUTE.finditer(attributes):
+        pass
+    return not (last and last[4] and last.end() == len(attributes))
 
 
 def parse(html: str) -> Element:
@@ -80,12 +107,16 @@ def parse(html: str) -> Element:
             if open_elements[i].tag in tags:
                 del open_elements[i:]
                 return
-            if open_elements[i].tag in within:
+            if open_elements[i].tag in within or open_elements[i].tag == "foreignobject":
                 return
 
+    def add(text: str) -> None:
+        if not open_elements[-1].mute:
+            open_elements[-1].children.append(unescape(text))
+
     while found := _TOKEN.search(html, at):
         if found.start() > at:
-            open_elements[-1].children.append(unescape(html[at : found.start()]))
+            add(html[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
@@ -94,6 +125,21 @@ def parse(html: str) -> Element:
         if found[1]:
             end({tag}, {"table"} if tag not in TABLE_PARTS and tag != "table" else set())
             continue
+        if tag in NOT_DRAWN:
+            while open_elements[-1].drawing:
+                open_elements.pop()
+        around = open_elements[-1]
+        if tag == "svg" or around.drawing:
+            element = _element(tag, found[3])
+            element.unseen |= tag in UNDRAWN
+            element.drawing = tag != "foreignobject"
+            element.mute = tag == "svg" or around.mute and tag not in DRAWN_TEXTS
+            if not _closes_itself(found[3]):
+                around.children.append(element)
+                open_elements.append(element)
+            continue
+        if tag == "optgroup":
+            end({"option"}, {"select", "optgroup"})
         if tag in IMPLIED_ENDS:
             end(*IMPLIED_ENDS[tag])
         elif block:
@@ -101,15 +147,21 @@ def parse(html: str) -> Element:
         element = _element(tag, found[3])
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}[\s/>]", re.IGNORECASE).search(html, at)
-            at = close.start() if close else len(html)
+            start, at = at, close.start() if close else len(html)
+            if tag == "textarea" and html[start:at].strip():
+                element.children.append(unescape(html[start:at]))
+                open_elements[-1].children.append(element)
         elif tag in VOID:
             if tag in ("br", "hr"):
                 open_elements[-1].children.append(element)
-        elif block or element.unseen:
+        elif block or element.unseen or tag in FIELDS:
+            if tag in ("option", "optgroup") and element.label:
+                element.children.append(element.label + " ")
+                element.mute = tag == "option"  # its label is shown in place of its text
             open_elements[-1].children.append(element)
             open_elements.append(element)
     if at < len(html):
-        open_elements[-1].children.append(unescape(html[at:]))
+        add(html[at:])
     return root
 
 
@@ -207,11 +259,16 @@ def render(root: Element, depth: int = 0) -> list[str]:
             if not out.line:
                 out.gap += bool(out.done)
             out.end_line()
-        elif node.tag == "pre":
-            out.end_line(1)
+        elif node.tag in ("pre", "textarea"):
+            gap = int(node.tag == "pre")
+            out.end_line(gap)
             for line in "".join(_texts(node)).strip("\r\n").split("\n"):
                 out.whole(line, indent)
-            out.end_line(1)
+            out.end_line(gap)
+        elif node.tag in FIELDS or node.tag in DRAWN_TEXTS:
+            out.end_line()
+            todo.append((0, indent, within))
+            todo += [(child, indent, within) for child in reversed(node.children)]
         elif node.tag == "table" and depth < MAX_NESTED_TABLES:
             out.end_line(1)
             for line in _table(node, depth):

@@ -21,6 +21,17 @@ def test_page_layout():
     assert html_text.page_text("<div>" * 5000 + "deep<td>") == "deep"
 
 
+def test_drawings_and_form_fields_show_their_text():
+    page = """a <svg width="1"/> b<svg viewBox="0 0 9 9"><title>no</title>no<path d="M0"/><g><text x=1>Jan</text><text>F<tspan>eb</tspan></text></g>
+        <defs><text>no</text></defs><foreignObject><p>in</p></foreignObject></svg>
+        <p>c <select><option>one<option hidden>no<optgroup label="more"><option label="two">no</select> d
+        <textarea>x &lt;b>
+  y</textarea><textarea hidden>no</textarea><textarea></textarea> e<svg><path><p>f"""
+    assert [line for line in html_text.page_text(page).split("\n") if line] == [
+        "a b", "Jan", "Feb", "in", "c", "one", "more", "two", "d", "x <b>", "  y", "e", "f",
+    ]
+
+
 def test_archives_are_a_round_trip(spark):
     long = "<p>ü" + "x" * 200
     rows = [(3, "u", long), (1, None, long), (2, "u", "short"), (4, "u", "short"), (5, "u\r\nX: y", None), (6, "u", "\r\n\r\n" * 60)]
