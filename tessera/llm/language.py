@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import read_table
 
-#: Documents that train the model, at most about so many, each with one chain of words.
+#: Documents that train the model, at most so many or one for each language, each with one chain of words.
 TRAINING_DOCUMENTS = 2_500
 #: Words to a chain.  A text is labelled chain by chain, every word in one of them.
 CHAIN = 64
@@ -218,14 +218,27 @@ def predict_language(text: Column, model: dict) -> Column:
 
 
 def training_examples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[tuple[list[str], str]]:
-    """One run of CHAIN words from each of about ``documents`` rows of ``text, lang``, chosen by a hash of the text."""
-    usable = docs.where("text is not null and lang is not null")
-    share = max(1, usable.count() // documents)
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    words = chosen.select("lang", F.split("text", r"\s+").alias("words"), F.xxhash64("text", F.lit(1)).alias("chance"))
+    """One run of CHAIN words from each of at most ``documents`` different texts of ``docs`` (``text, lang``).
+
+    Each language has an equal part of them, one text at least, or all its texts if they
+    are fewer.  Texts are chosen by a hash; copies count once.
+    """
+    usable = docs.where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    if not sizes:
+        return []
+    most = max(1, documents // len(sizes))
+    # Somewhat more than needed, so that chance leaves no language short; the rest is cut off below.
+    wanted = most + int(6 * most**0.5) + 16
+    shares = docs.sparkSession.createDataFrame([(r.lang, max(1, r.n // wanted)) for r in sizes], "lang string, share long")
+    chosen = usable.join(F.broadcast(shares), "lang").where("pmod(hash, share) = 0")
+    words = chosen.select("lang", "hash", F.split("text", r"\s+").alias("words"), F.xxhash64("text", F.lit(1)).alias("chance"))
     start = "1 + cast(pmod(chance, greatest(size(words) - 64, 1)) as int)".replace("64", str(CHAIN))
-    runs = words.select(F.expr(f"array_join(slice(words, {start}, {CHAIN}), ' ')").alias("run"), "lang").toLocalIterator()
-    found = ((_WORD.findall(row.run.lower())[:CHAIN], row.lang) for row in runs)
+    runs = words.select("lang", "hash", F.expr(f"array_join(slice(words, {start}, {CHAIN}), ' ')").alias("run"))
+    texts = runs.where(r"run rlike r'\p{L}'").groupBy("lang", "hash").agg(F.min("run").alias("run"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("hash"), "hash"))
+    kept = texts.withColumn("place", place).where(F.col("place") <= most).select("run", "lang").toLocalIterator()
+    found = ((_WORD.findall(row.run.lower())[:CHAIN], row.lang) for row in kept)
     return sorted((words, language) for words, language in found if words)
 
 
@@ -233,7 +246,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred, score``, learned from ``labelled`` (``text, lang``).
 
     The driver trains on one short run of words from each of TRAINING_DOCUMENTS
-    documents, at any size of the corpus; every word of every row is then labelled
+    documents, shared evenly among the languages, at any size of the corpus; every word of every row is then labelled
     where the row lies.  Without usable examples all texts are ``und``.
     """
     model = train(training_examples(labelled))

@@ -183,6 +183,13 @@ def test_language_of_held_out_documents(spark, medium_dir):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.95 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_training_has_every_language_and_copies_once(spark):
+    rows = [(f"common text {i}", "en") for i in range(3000)] + [("copied text", "en")] * 1500 + [("rare words", "xx"), ("seldom seen", "xx")]
+    found = language.training_examples(spark.createDataFrame(rows, "text string, lang string"), 40)
+    assert [words for words, name in found if name == "xx"] == [["rare", "words"], ["seldom", "seen"]]
+    assert len(found) == 22 and sum(words == ["copied", "text"] for words, _ in found) <= 1
+
+
 def test_texts_without_letters_have_no_language(docs):
     labelled = docs.selectExpr("text", "lang")
     found = {r.doc_id: r for r in language.identify_languages(docs, labelled).collect()}
