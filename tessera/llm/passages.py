@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ SKETCH_BITS = 27
 PIECE_BYTES = 1 << 20
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BYTE_CODES = np.random.default_rng(50).integers(1, 2**63, 256, np.uint64)
+_BYTE_CODES = np.where(_BLANK, 0, np.random.default_rng(50).integers(1, 2**63, 256, np.uint64)).astype(np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bits in one row of Spark's bitmap functions.
 _BITMAP_BITS = 32768
@@ -36,8 +37,14 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.full(n, _FACTOR, np.uint64))
+def _powers(factor: int, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, factor, np.uint64)))
+
+
+@lru_cache(maxsize=4)
+def _factor_pairs(n: int) -> np.ndarray:
+    """Odd factors of two sums that do not depend on each other."""
+    return np.random.default_rng(51).integers(1, 2**63, (n, 2), np.uint64) | np.uint64(1)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,35 +60,24 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     hashes, first = np.empty(len(starts), np.uint64), 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + PIECE_BYTES, side="right")))
-        begin, lengths = starts[first], ends[first:last] - starts[first:last]
-        # Places inside words count from one; blanks have no code.
-        codes = _BYTE_CODES[data[begin : ends[last - 1]]]
-        codes[_BLANK[data[begin : ends[last - 1]]]] = 0
-        places = np.arange(len(codes)) - np.repeat(starts[first:last] - begin, np.diff(starts[first:last], append=ends[last - 1]))
-        most = 1 << int(lengths.max()).bit_length()
-        codes *= _powers(most)[np.minimum(places, most - 1)]
-        sums = np.add.reduceat(codes, starts[first:last] - begin)
-        hashes[first:last] = _mixed(sums + lengths.astype(np.uint64))
+        begin, end = starts[first], ends[last - 1]
+        places = starts[first:last] - begin
+        size = max(PIECE_BYTES, 1 << int(end - begin).bit_length())
+        # A sum of codes times powers of the place in the piece, then divided by the power of the word's own place.
+        sums = np.add.reduceat(_BYTE_CODES[data[begin:end]] * _powers(_FACTOR, size)[: end - begin], places)
+        sums *= _powers(pow(_FACTOR, -1, 2**64), size)[places]
+        hashes[first:last] = _mixed(sums + (ends[first:last] - starts[first:last]).astype(np.uint64))
         first = last
     return hashes
 
 
-def run_hashes(words: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
-    """A hash of every ``n`` consecutive words, put together from runs of 1, 2, 4, ... words."""
-    run, length = _mixed(words + np.uint64(seed)), 1
-    whole, covered = None, 0
-    while True:
-        if n & length:
-            if whole is None:
-                whole = run
-            else:
-                rest = len(run) - covered
-                whole = _mixed(whole[:rest] * np.uint64(_FACTOR) + run[covered:])
-            covered += length
-        if covered == n:
-            return whole
-        run = _mixed(run[:-length] * np.uint64(_FACTOR) + run[length:])
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` consecutive words, a power of two, from runs of half the length."""
+    length = 1
+    while length < n:
+        words = words[:-length] * np.uint64(pow(_FACTOR, length, 2**64)) + words[length:]
         length *= 2
+    return _mixed(words)
 
 
 def _least_of_next(numbers: np.ndarray, n: int) -> np.ndarray:
@@ -93,15 +89,27 @@ def _least_of_next(numbers: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(numbers[: len(numbers) - (n - length)], numbers[n - length :])
 
 
-def stand_ins(words: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words, the hash of one group of words in it.
+def group_words(window: int) -> int:
+    """Words in the groups that windows of ``window`` words are made of."""
+    return min(GROUP_WORDS, 1 << (window.bit_length() - 1))
 
-    It is the group with the smallest hash, so equal windows have equal ones, and
-    neighbouring windows mostly share theirs: a text has about one for every
-    eighteen windows.  A group's count is never below that of a window it stands for.
+
+def stand_ins(groups: np.ndarray, window: int) -> np.ndarray:
+    """For each window of words, the hash of one of the ``groups`` of words in it.
+
+    It is the smallest hash, so equal windows have equal ones, and neighbouring
+    windows mostly share theirs: a text has about one for every eighteen
+    windows.  A group's count is never below that of a window it stands for.
     """
-    group = min(GROUP_WORDS, 1 << (window.bit_length() - 1))
-    return _mixed(_least_of_next(run_hashes(words, group), window - group + 1))
+    return _mixed(_least_of_next(groups, window - group_words(window) + 1))
+
+
+def window_hashes(groups: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of the windows at ``starts``, from the groups that cover them."""
+    size = group_words(window)
+    offsets = np.array([*range(0, window - size, size), window - size])
+    hashes = _mixed(groups[starts[:, None] + offsets] @ _factor_pairs(len(offsets))).view(np.int64)
+    return hashes[:, 0], hashes[:, 1]
 
 
 def _words_of(text: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +120,8 @@ def _words_of(text: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def _whole_key(words: np.ndarray) -> tuple[int, int]:
     """128 bits that stand for all words of a text."""
-    return tuple(int(run_hashes(words, len(words), seed).view(np.int64)[0]) for seed in (3, 4))
+    digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
+    return tuple(np.frombuffer(digest, np.int64).tolist())
 
 
 def repeated_slots(docs: DataFrame, window: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -132,7 +141,7 @@ def repeated_slots(docs: DataFrame, window: int = WINDOW_WORDS, sketch_bits: int
             if len(words) < window:
                 rows.append((0, 0, np.zeros(0, np.int64)))
             else:
-                rows.append((*_whole_key(words), np.unique(stand_ins(words, window)).view(np.int64)))
+                rows.append((*_whole_key(words), np.unique(stand_ins(run_hashes(words, group_words(window)), window)).view(np.int64)))
         columns = list(zip(*rows)) or [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
 
@@ -172,14 +181,15 @@ def suspected_windows(
         return (shared.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        groups = stand_ins(words, window)
-        heads = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        groups = run_hashes(words, group_words(window))
+        chosen = stand_ins(groups, window)
+        heads = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         width = np.uint64(1 << sketch_bits)
-        found = repeated(groups[heads] & (width - np.uint64(1)))
-        found &= repeated((groups[heads] >> np.uint64(64 - sketch_bits)) + width)
-        starts = np.flatnonzero(np.repeat(found, np.diff(heads, append=len(groups))))
-        hashes = [run_hashes(words, window, seed)[starts].view(np.int64) if len(starts) else starts for seed in (1, 2)]
-        return tuple(np.append(of_windows, of_text) for of_windows, of_text in zip((*hashes, starts), (*_whole_key(words), -1)))
+        found = repeated(chosen[heads] & (width - np.uint64(1)))
+        found &= repeated((chosen[heads] >> np.uint64(64 - sketch_bits)) + width)
+        starts = np.flatnonzero(np.repeat(found, np.diff(heads, append=len(chosen))))
+        of_windows, of_text = (*window_hashes(groups, starts, window), starts), (*_whole_key(words), -1)
+        return tuple(np.append(*both) for both in zip(of_windows, of_text))
 
     @F.arrow_udf("array<struct<high:bigint,low:bigint,start:int>>")
     def suspects(texts: pa.Array) -> pa.Array:
@@ -238,14 +248,17 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, sketc
     suspects = scratch.keep(suspected_windows(docs, slots, window, sketch_bits), "suspects")
     scratch.drop("slots")
     owners = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    # Stored, so that the join below can split the rows of a window that very many documents have.
+    owners = scratch.keep(owners.where("owner < last").drop("last"), "owners")
     repeats = (
-        suspects.join(owners.where("owner < last").drop("last"), ["high", "low"])
+        suspects.join(owners, ["high", "low"])
         .where("doc_id > owner")
         .groupBy(F.col("doc_id").alias("of"), F.col("text_code").alias("code"))
         .agg(F.collect_set("start").alias("starts"))
     )
     repeats = scratch.keep(repeats, "repeats")
     scratch.drop("suspects")
+    scratch.drop("owners")
 
     fields = [pa.field("n_words", pa.int64()), pa.field("n_removed", pa.int64()), pa.field("kept", pa.string())]
 
