@@ -1,16 +1,13 @@
-"""Clustering of 2-D point sets: fixed-centre costs, k-means and bisecting k-means.
+"""Costs of point sets against fixed centres, and k-means fits of feature vectors.
 
 Centre sets are small (``k`` per dataset) and travel to the tasks inside a
 broadcast table of ``array<struct<...>>`` per dataset, so assigning a point is
 one pass of native higher-order functions with no shuffle of the points.
-Model fits use ``pyspark.ml`` on a persisted copy of the points that every fit
-of a sweep shares.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,66 +59,6 @@ def centre_cost(points: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     )
 
 
-def point_vectors(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array("x", "y")))
-
-
 def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED):
     """Euclidean k-means with parallel (k-means||) seeding, at most 20 iterations."""
     return KMeans(k=k, maxIter=MAX_ITER, seed=seed, initMode="k-means||", featuresCol="features").fit(vectors)
-
-
-def fit_bisecting(vectors: DataFrame, k: int, seed: int = SEED):
-    """Divisive k-means: leaves split by 2-means until ``k`` leaves or none divisible."""
-    return BisectingKMeans(
-        k=k, maxIter=MAX_ITER, seed=seed, minDivisibleClusterSize=1.0, featuresCol="features"
-    ).fit(vectors)
-
-
-def centre_rows(model) -> list[tuple[int, float, float]]:
-    return [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
-
-
-def nearest_index_costs(points: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Cost of every fitted centre set over its dataset's points, in one pass.
-
-    ``fitted`` has ``dataset, k, centres array<struct<cluster,x,y>>``; each
-    point is matched with the centre sets of its dataset and assigned to its
-    nearest centre (ties to the lower index).  Returns ``dataset, k, sse``.
-    """
-    joined = _attach(points, fitted)
-    best = F.array_min(F.transform("centres", lambda c: F.struct(_sq_dist(c).alias("d"), c["cluster"].alias("i"))))
-    return joined.groupBy("dataset", "k").agg(F.sum(best["d"]).alias("sse"))
-
-
-def nearest_index_clusters(points: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Per fitted centre: ``dataset, cluster, x, y, size, cost`` under nearest-centre assignment."""
-    joined = _attach(points, fitted)
-    best = F.array_min(F.transform("centres", lambda c: F.struct(_sq_dist(c).alias("d"), c["cluster"].alias("i"))))
-    stats = joined.select("dataset", best.alias("b")).groupBy("dataset", F.col("b.i").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("size"), F.sum("b.d").alias("cost")
-    )
-    centres = fitted.select("dataset", F.explode("centres").alias("c")).select(
-        "dataset", F.col("c.cluster").alias("cluster"), F.col("c.x").alias("x"), F.col("c.y").alias("y")
-    )
-    return centres.join(stats, ["dataset", "cluster"], "left").select(
-        "dataset", "cluster", "x", "y",
-        F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-        F.coalesce("cost", F.lit(0.0)).alias("cost"),
-    )
-
-
-def assigned_clusters(model, points: DataFrame, dataset: str, centres: list[tuple[int, float, float]]) -> DataFrame:
-    """Per leaf of a fitted model: size and cost of the points the model assigns to it."""
-    spark = points.sparkSession
-    assigned = model.transform(point_vectors(points)).select("x", "y", F.col("prediction").alias("cluster"))
-    cdf = spark.createDataFrame(centres, "cluster int, cx double, cy double")
-    dx = F.col("x") - F.col("cx")
-    dy = F.col("y") - F.col("cy")
-    stats = assigned.join(F.broadcast(cdf), "cluster").groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.sum(dx * dx + dy * dy).alias("cost")
-    )
-    return cdf.join(stats, "cluster", "left").select(
-        F.lit(dataset).alias("dataset"), F.col("cluster").cast("int"), F.col("cx").alias("x"), F.col("cy").alias("y"),
-        F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), F.coalesce("cost", F.lit(0.0)).alias("cost"),
-    )

@@ -19,7 +19,10 @@ def rejected_airport_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Plain-SQL statement of the parser over a view ``airport_lines``.
-_SHAPE = src.AIRPORT_SHAPE.replace("'", "''")
+_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+_EITHER = rf'(?:{_QUOTED}|([^",]*))'
+_FIELDS = [_QUOTED, _QUOTED, _EITHER, _EITHER, _QUOTED, '([^",]*)', '([^",]*)']
+_SHAPE = r"^\s*" + r"\s*,\s*".join(_FIELDS) + r"\s*$"
 _COORD = src.COORDINATE_PATTERN
 
 

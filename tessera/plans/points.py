@@ -1,24 +1,24 @@
 """Clustering queries over the 2-D point files (``point_lines``).
 
 Each file is a dataset.  The elbow jobs fit k-means (or bisecting k-means) for
-every ``k`` on every dataset from one persisted copy of the points; fits run
-from a small thread pool, and the costs of all fitted centre sets are computed
-in a single pass over the points.
+every ``k`` on every dataset from one persisted copy of the points, and all fits
+share each pass over it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import clustering as CL
-from tessera.operators.models import run_parallel
-from tessera.session import output_dir, read_lines, read_table, write_and_read
+from tessera.operators import shared_fits as SF
+from tessera.session import output_dir, read_lines, write_and_read
 from tessera.sources import points as src
 
 ELBOW_KS = tuple(range(2, 26))
-CENTRES_TYPE = "array<struct<cluster:int,x:double,y:double>>"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,74 +47,85 @@ def nearest_center_assignment(spark: SparkSession, data_dir: str, k: int = 10) -
     return CL.nearest_centres(pts, CL.first_points_as_centres(pts, k))
 
 
-# Points per partition of a dataset's training copy; a small dataset is one task per iteration.
+# Points per partition of the training copy; a small data set is one task per iteration.
 POINTS_PER_PARTITION = 200_000
-# Fits submitted at once; each fit runs many small jobs, so several share the cluster.
-FIT_THREADS = 8
 
 
-def _fits(points: DataFrame, ks, fit) -> list[tuple[str, int, object]]:
-    """Fit every ``k`` on every dataset; each dataset is prepared and persisted once."""
-    sizes = {r["dataset"]: r["n"] for r in points.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).collect()}
-    vectors = {}
-    for d in sorted(sizes):
-        parts = max(1, -(-sizes[d] // POINTS_PER_PARTITION))
-        subset = CL.point_vectors(points.where(F.col("dataset") == d)).repartition(parts)
-        vectors[d] = subset.persist(StorageLevel.MEMORY_AND_DISK)
-    tasks = [(d, k) for d in sorted(sizes) for k in ks]
-    models = run_parallel(tasks, lambda t: fit(vectors[t[0]], t[1]), parallelism=FIT_THREADS)
-    return [(d, k, m) for (d, k), m in zip(tasks, models)]
+@contextmanager
+def _training_points(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """Points of all datasets, kept in memory while they are fitted."""
+    read = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = read.repartition(read.count() // POINTS_PER_PARTITION + 1).persist(StorageLevel.MEMORY_AND_DISK)
+    pts.count()
+    read.unpersist()
+    try:
+        yield pts
+    finally:
+        pts.unpersist()
 
 
-def _fitted_table(spark: SparkSession, fits) -> DataFrame:
-    rows = [(d, k, CL.centre_rows(m)) for d, k, m in fits]
-    return spark.createDataFrame(rows, f"dataset string, k int, centres {CENTRES_TYPE}")
+def _curve(spark: SparkSession, rows: list[tuple[str, int, float]], name: str, report_dir: str | None) -> DataFrame:
+    curve = spark.createDataFrame(rows, "dataset string, k int, sse double").coalesce(1)
+    return write_and_read(curve, report_dir or output_dir(spark, name))
 
 
 def kmeans_elbow(
     spark: SparkSession, data_dir: str, ks: tuple[int, ...] = ELBOW_KS, report_dir: str | None = None
 ) -> DataFrame:
     """Sum of squared distances to the nearest fitted centre for each dataset and ``k``."""
-    pts = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = _fitted_table(spark, _fits(pts, ks, CL.fit_kmeans))
-    curve = CL.nearest_index_costs(pts, fitted).select("dataset", F.col("k").cast("int"), "sse")
-    return write_and_read(curve.coalesce(1), report_dir or output_dir(spark, "kmeans_elbow"))
+    with _training_points(spark, data_dir) as pts:
+        fits = SF.fit_kmeans_for_all(pts, ks)
+        costs = dict.fromkeys(((name, k) for name in fits for k in ks), 0.0)
+        for (name, k, _), sums in SF.totals(pts, SF.nearest_of(fits)).items():
+            costs[name, k] += float(sums[3])
+    return _curve(spark, [(*key, sse) for key, sse in costs.items()], "kmeans_elbow", report_dir)
 
 
-def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    """Centres of a ``k``-means fit per dataset with the size and cost of each cluster."""
-    pts = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = _fitted_table(spark, _fits(pts, (k,), CL.fit_kmeans))
-    return CL.nearest_index_clusters(pts, fitted)
+CENTRES_SCHEMA = "dataset string, cluster int, x double, y double, size bigint, cost double"
 
 
-def _bisecting_clusters(pts: DataFrame, ks) -> list[tuple[str, int, DataFrame]]:
-    out = []
-    for d, k, model in _fits(pts, ks, CL.fit_bisecting):
-        out.append((d, k, CL.assigned_clusters(model, pts.where(F.col("dataset") == d), d, CL.centre_rows(model))))
-    return out
+def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Centres of a ``k``-means fit per dataset with the size and cost of each cluster."""
+    with _training_points(spark, data_dir) as pts:
+        fits = SF.fit_kmeans_for_all(pts, (k,))
+        found = SF.totals(pts, SF.nearest_of(fits))
+    rows = []
+    for name, of_k in fits.items():
+        for cluster, (x, y) in enumerate(of_k[k].tolist()):
+            n, _, _, cost = found.get((name, k, cluster), (0, 0, 0, 0.0))
+            rows.append((name, cluster, x, y, int(n), float(cost)))
+    return spark.createDataFrame(rows, CENTRES_SCHEMA)
 
 
 def bisecting_elbow(
     spark: SparkSession, data_dir: str, ks: tuple[int, ...] = ELBOW_KS, report_dir: str | None = None
 ) -> DataFrame:
-    """Squared error of bisecting k-means fits, points assigned by descending the split tree."""
-    pts = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    clusters = _bisecting_clusters(pts, ks)
-    sse = run_parallel(clusters, lambda t: t[2].agg(F.sum("cost").alias("s")).first()["s"], parallelism=8)
-    rows = [(d, k, float(s or 0.0)) for (d, k, _), s in zip(clusters, sse)]
-    curve = spark.createDataFrame(rows, "dataset string, k int, sse double")
-    return write_and_read(curve.coalesce(1), report_dir or output_dir(spark, "bisecting_elbow"))
+    """Squared error of divisive clusterings, points assigned by descending the split tree.
+
+    The tree of the largest ``k`` holds all others, so each dataset is fitted once.
+    """
+    with _training_points(spark, data_dir) as pts:
+        trees = SF.fit_split_trees(pts, max(ks))
+        found = SF.node_totals(pts, trees)
+    rows = [
+        (name, k, float(sum(found[name, leaf][3] for leaf in tree.leaves(k) if (name, leaf) in found)))
+        for name, tree in trees.items()
+        for k in ks
+    ]
+    return _curve(spark, rows, "bisecting_elbow", report_dir)
 
 
 def bisecting_centers(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    """Leaf centres of a bisecting fit per dataset with size and cost by tree descent."""
-    pts = read_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = [df for _, _, df in _bisecting_clusters(pts, (k,))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Leaf centres of a divisive clustering per dataset with size and cost by tree descent."""
+    with _training_points(spark, data_dir) as pts:
+        trees = SF.fit_split_trees(pts, k)
+        found = SF.node_totals(pts, trees)
+    rows = []
+    for name, tree in trees.items():
+        for cluster, leaf in enumerate(tree.leaves(k)):
+            n, _, _, cost = found.get((name, leaf), (0, 0, 0, 0.0))
+            rows.append((name, cluster, *tree.centres[leaf].tolist(), int(n), float(cost)))
+    return spark.createDataFrame(rows, CENTRES_SCHEMA)
 
 
 # Plain-SQL statements over a view ``point_lines``.
