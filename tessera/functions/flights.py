@@ -47,3 +47,15 @@ def route_sentence(origin: str = "origin", dest: str = "dest", distance: str = "
 def vertex_id(code: Column) -> Column:
     """64-bit surrogate key of an airport code (xxHash64, the same in every run)."""
     return F.xxhash64(code)
+
+
+def calendar_date() -> Column:
+    """Calendar date of the stored year, month and day; null when not a real date."""
+    ts = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day_of_month"), F.lit(0), F.lit(0), F.lit(0))
+    return ts.cast("date")
+
+
+def clock_minutes(hhmm: str) -> Column:
+    """Minutes after midnight of an ``hhmm`` number from 0 to 2400; null if it is not a clock time."""
+    value = F.col(hhmm)
+    return F.when(value.between(0, 2400) & (value % 100 < 60), F.floor(value / 100) * 60 + value % 100)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.flights import vertex_id
+from tessera.operators.ranking import with_position
 from tessera.session import checkpoint_dir
 
 
@@ -282,3 +283,65 @@ def shortest_paths(routes: DataFrame, vertices: DataFrame, source: str, rounds_p
         F.col("label.hops").alias("hops"),
         F.col("label.path").alias("path"),
     )
+
+
+def closure_impact(routes: DataFrame, vertices: DataFrame, closed: str, rounds_per_job: int = 4) -> DataFrame:
+    """What closing the airport ``closed`` does to the connections of every other one.
+
+    Returns ``code, reachable_before, reachable_after, n_longer``: airports that flights lead
+    to with and without ``closed``, and those still reached that then take more flights.
+    Neither an airport itself nor ``closed`` counts as reached.
+
+    All airports search at once.  Each holds the airports it reaches as bits, in rows of 64;
+    in a round it takes over the bits of those it flies to, merged by ``bit_or``.  Both
+    searches run in the same rounds, so an airport whose bit comes later to the second
+    one is further away without ``closed``.
+    """
+    bit = F.col("position") - 1
+    targets = with_position(vertices.select("code"), [F.asc("code")])
+    start = targets.select(
+        "code", F.floor(bit / 64).alias("block"), F.expr("shiftleft(1L, cast((position - 1) % 64 as int))").alias("before")
+    )
+    none = F.lit(0).cast("bigint")
+    kept = F.col("code") != closed
+    own = start.where(kept).select("code", F.col("block").alias("own_block"), F.col("before").alias("own_bit"))
+    gone = start.where(~kept).select("block", F.col("before").alias("closed_bit"))
+    links = (
+        routes.where("origin != dest").select("origin", "dest", F.lit(False).alias("is_self")).distinct()
+        .union(vertices.select("code", "code", F.lit(True)))
+        .withColumn("stays", (F.col("origin") != closed) & (F.col("dest") != closed))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    loop = LoopState(routes.sparkSession, "closure_impact")
+    control = F.sum(F.bit_count("before") + F.bit_count("after"))
+    state, reached = loop.advance(start.select("*", F.when(kept, F.col("before")).otherwise(none).alias("after"), none.alias("longer")), control)
+    known = -1
+    while reached != known:
+        step = state
+        for _ in range(rounds_per_job):
+            merged = links.join(step, F.col("dest") == F.col("code")).groupBy("origin", "block").agg(
+                F.bit_or("before").alias("before"),
+                F.coalesce(F.bit_or(F.when(F.col("stays"), F.col("after"))), none).alias("after"),
+                F.coalesce(F.bit_or(F.when(F.col("is_self"), F.col("before"))), none).alias("held"),
+                F.coalesce(F.bit_or(F.when(F.col("is_self"), F.col("longer"))), none).alias("longer"),
+            )
+            late = F.col("before").bitwiseAND(F.bitwise_not("held")).bitwiseAND(F.bitwise_not("after"))
+            step = merged.select(
+                F.col("origin").alias("code"), "block", "before", "after", F.col("longer").bitwiseOR(late).alias("longer")
+            )
+        known = reached
+        state, reached = loop.advance(step, control)
+    links.unpersist()
+    others = (
+        state.where(kept).join(own, "code").join(F.broadcast(gone), "block", "left")
+        .withColumn("aside", F.coalesce("closed_bit", none).bitwiseOR(F.when(F.col("block") == F.col("own_block"), F.col("own_bit")).otherwise(none)))
+    )
+
+    def counted(bits: Column) -> Column:
+        return F.sum(F.bit_count(bits.bitwiseAND(F.bitwise_not("aside")))).cast("bigint")
+
+    return others.groupBy("code").agg(
+        counted(F.col("before")).alias("reachable_before"),
+        counted(F.col("after")).alias("reachable_after"),
+        counted(F.col("longer").bitwiseAND(F.col("after"))).alias("n_longer"),
+    )

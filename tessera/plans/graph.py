@@ -17,7 +17,7 @@ from tessera.operators import graph as G
 from tessera.operators.models import run_parallel
 from tessera.operators.ranking import small_top_positions, with_position
 from tessera.plans.flights import FLIGHTS_CTE, FLIGHTS_ZERO_CTE, flights, worst_delays_of
-from tessera.session import output_dir, read_table
+from tessera.session import output_dir, read_table, write_and_read
 from tessera.plans.airports import AIRPORTS_CTE
 from tessera.sources.airports import first_listing, read_airports
 from tessera.sources.flights import DELAY_CAUSES
@@ -93,6 +93,20 @@ def pagerank_of(routes: DataFrame, tol: float = 0.001) -> DataFrame:
     return G.pagerank(routes, G.distinct_airports(routes), tol=tol)
 
 
+def closure_impact(
+    spark: SparkSession, data_dir: str, closed: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """What closing one airport, by default the busiest, does to every other airport's connections."""
+    routes = routes_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    if closed is None:
+        busiest = G.total_degrees(routes).orderBy(F.desc("degree"), F.asc("code")).first()
+        closed = busiest["code"] if busiest else ""
+    impact = G.closure_impact(routes, G.distinct_airports(routes), closed)
+    report = write_and_read(impact, report_dir or output_dir(spark, "closure_impact"))
+    routes.unpersist()
+    return report
+
+
 def pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """Delta-propagation PageRank of every airport (tolerance ``tol``)."""
     routes = routes_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,4 +1,5 @@
 import heapq
+import random
 
 import pytest
 from pyspark.sql import Row
@@ -155,3 +156,38 @@ def test_network_summary_matches_sql(spark, medium_dir, scratch):
     from tests.oracle import assert_matches, connect
     summary = GR.flight_network_summary(spark, medium_dir, report_dir=scratch)
     assert_matches(summary, connect(medium_dir), GR.FLIGHT_NETWORK_SUMMARY_SQL)
+
+
+def _hops(edges, source):
+    """Fewest flights from ``source`` to every airport that it reaches."""
+    found, level = {source: 0}, [source]
+    while level:
+        level = sorted({b for a, b in edges if a in level} - set(found))
+        found.update(dict.fromkeys(level, max(found.values()) + 1))
+    return found
+
+
+@pytest.mark.parametrize("n_airports, n_flights, rounds", [(12, 25, 1), (90, 170, 4), (150, 160, 2)])
+def test_closure_impact_matches_a_plain_search(spark, n_airports, n_flights, rounds):
+    chosen = random.Random(n_airports)
+    edges = {(f"A{chosen.randrange(n_airports):03}", f"A{chosen.randrange(n_airports):03}") for _ in range(n_flights)}
+    flights = spark.createDataFrame([(a, b, 1) for a, b in sorted(edges) * 2], "origin string, dest string, distance int")
+    routes = G.merge_routes(flights)
+    codes = {c for e in edges for c in e}
+    closed = max(sorted(codes), key=lambda c: sum(e.count(c) for e in edges))
+    open_edges = {e for e in edges if closed not in e}
+    want = {}
+    for v in codes - {closed}:
+        before, after = _hops(edges, v), _hops(open_edges, v)
+        targets = set(after) - {v}
+        want[v] = (len(set(before) - {v, closed}), len(targets), sum(after[t] > before[t] for t in targets))
+    found = G.closure_impact(routes, G.distinct_airports(routes), closed, rounds).collect()
+    assert {r.code: tuple(r)[1:] for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_closure_impact_of_the_busiest_airport(spark, small_dir, scratch):
+    busiest = GR.total_degree_ranking(spark, small_dir).where("position = 1").first().code
+    impact = GR.closure_impact(spark, small_dir, report_dir=scratch).collect()
+    assert {r.code for r in impact} == {r.code for r in GR.distinct_airports(spark, small_dir).collect()} - {busiest}
+    assert all(r.n_longer <= r.reachable_after <= r.reachable_before for r in impact)
