@@ -2,18 +2,19 @@
 
 Both jobs are safe to rerun.  The load reads every line of the feed and replaces
 the whole table, so a rerun leaves one copy of every line, also of one whose
-month was corrected.  The upsert merges into the stored table and writes the
-result as a new version beside it; readers take the latest finished one.  It keeps, per flight key, the row of the latest delivery; because that is
-a maximum over ``(file_name, line_no)``, merging files one by one, all at
-once, or again after a re-delivery gives the same table.
+month was corrected.  The upsert merges into the stored table and rewrites only the
+months that a delivery touches.  It keeps, per flight key, the row of the latest
+delivery; because that is a maximum over ``(file_name, line_no)``, merging files one by one, all at once, or again after a
+re-delivery gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.flights import FLIGHT_COLUMNS, accepted_flights, parse_flight_lines, rejected_lines
+from tessera.sources.flights import FLIGHT_FIELDS, accepted_flights, parse_flight_lines, rejected_lines
+from tessera.sources.merged_tables import MergedTable
 
 FLIGHT_KEY = ["year", "month", "day_of_month", "carrier", "flight_num", "origin"]
 
@@ -56,26 +57,15 @@ def merge_delivery(stored: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return latest_per_flight(both)
 
 
-def stored_version(spark: SparkSession, table_path: str) -> int:
-    """Number of the latest finished version of an upserted table, 0 if there is none."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return max((int(f.getPath().getParent().getName().removeprefix("version-")) for f in found), default=0)
-
-
 def upsert_flights_table(lines: DataFrame, table_path: str, na: str = "drop") -> DataFrame:
     """Merge delivered files into the keyed flights table at ``table_path`` and return it read back.
 
     A delivery that is merged again changes nothing.
     """
-    spark = lines.sparkSession
     parsed = parse_flight_lines(lines.select("line_id", "file_name", "line_no", "line"), na, keep=("file_name", "line_no"))
-    delivered = accepted_flights(parsed, keep=("file_name", "line_no")).select(
-        "line_id", "file_name", "line_no", *FLIGHT_COLUMNS
-    )
-    version = stored_version(spark, table_path)
-    reader = spark.read.schema(delivered.schema)
-    stored = reader.parquet(f"{table_path}/version-{version}") if version else None
-    target = f"{table_path}/version-{version + 1}"
-    merge_delivery(stored, delivered).write.mode("overwrite").parquet(target)
-    return reader.parquet(target)
+    delivered = accepted_flights(parsed, keep=("file_name", "line_no"))
+    fields = ", ".join(f"{name} {kind}" for name, kind in FLIGHT_FIELDS)
+    schema = f"line_id bigint, file_name string, line_no bigint, {fields}"
+    table = MergedTable(lines.sparkSession, table_path, schema, ["year", "month"])
+    table.merge(delivered, latest_per_flight)
+    return table.read()

@@ -1,26 +1,44 @@
 """Streaming word counts, flight ingest and daily delay statistics.
 
-Each job keeps per-batch results in ``batch_id``-partitioned tables; the
-current answer is a small aggregate over those tables (counts and sums add up,
-flights and quarantined lines are unions), so a late line simply lands in the
-batch that reads it and is never dropped.
+Counts and sums are folded into a stored result table after every batch, which
+rewrites only the partitions that the batch touches: a late line changes the month
+it belongs to and is never dropped.  The table remembers the last batch, so one that
+runs again after a stop counts once.  Ingested flights and quarantined lines are
+kept by ``batch_id``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.flights import calendar_date
 from tessera.operators.partitioning import spread
 from tessera.operators.words import words_of
 from tessera.sources.flights import accepted_flights, parse_flight_lines, rejected_lines
-from tessera.streaming.common import read_sink, run_stream, stream_table, write_batch
+from tessera.sources.merged_tables import MergedTable
+from tessera.streaming.common import run_stream, stream_table, write_batch
 
 TEXT_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 FLIGHT_LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
-WORD_PARTS = "word string, n bigint"
-DELAY_PARTS = "flight_date date, origin string, n_flights bigint, n_delayed bigint, sum_arr_delay bigint"
+#: Partitions of the stored word counts.
+WORD_PARTS = 8
+
+
+def word_table(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/word_counts", "word string, n bigint, part int", ["part"])
+
+
+def delay_table(spark: SparkSession, out: str) -> MergedTable:
+    schema = "flight_date date, origin string, n_flights bigint, n_delayed bigint, sum_arr_delay bigint, year int, month int"
+    return MergedTable(spark, f"{out}/daily_delays", schema, ["year", "month"])
+
+
+def _added_up(keys: list[str], numbers: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in numbers))
 
 
 def word_counts_stream(
@@ -31,14 +49,14 @@ def word_counts_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = words_of(spread(batch)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, f"{out}/word_parts", batch_id)
+        counts = counts.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)).cast("int"))
+        word_table(spark, out).merge(counts, _added_up(["word", "part"], ["n"]), batch_id)
 
     return run_stream(lines, handle, f"{out}/checkpoint", trigger)
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_sink(spark, f"{out}/word_parts", WORD_PARTS)
-    return parts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    return word_table(spark, out).read().drop("part")
 
 
 def flight_ingest_stream(
@@ -59,12 +77,6 @@ def flight_ingest_stream(
     return run_stream(lines, handle, f"{out}/checkpoint", trigger)
 
 
-def flight_date() -> F.Column:
-    """Calendar date of the stored year, month and day; null when not a real date."""
-    ts = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day_of_month"), F.lit(0), F.lit(0), F.lit(0))
-    return ts.cast("date")
-
-
 def daily_delay_stream(
     spark: SparkSession, source: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
@@ -73,7 +85,7 @@ def daily_delay_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flights = accepted_flights(parse_flight_lines(spread(batch.select("line_id", "line")), "zero"))
-        dated = flights.select(flight_date().alias("flight_date"), "origin", "arr_delay").where(
+        dated = flights.select(calendar_date().alias("flight_date"), "origin", "arr_delay").where(
             F.col("flight_date").isNotNull()
         )
         parts = dated.groupBy("flight_date", "origin").agg(
@@ -81,15 +93,14 @@ def daily_delay_stream(
             F.count_if(F.col("arr_delay") >= 15).alias("n_delayed"),
             F.sum(F.col("arr_delay").cast("bigint")).alias("sum_arr_delay"),
         )
-        write_batch(parts, f"{out}/delay_parts", batch_id)
+        parts = parts.withColumns({"year": F.year("flight_date"), "month": F.month("flight_date")})
+        keys, numbers = ["flight_date", "origin", "year", "month"], ["n_flights", "n_delayed", "sum_arr_delay"]
+        delay_table(spark, out).merge(parts, _added_up(keys, numbers), batch_id)
 
     return run_stream(lines, handle, f"{out}/checkpoint", trigger)
 
 
 def current_daily_delays(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_sink(spark, f"{out}/delay_parts", DELAY_PARTS)
-    return parts.groupBy("flight_date", "origin").agg(
-        F.sum("n_flights").cast("bigint").alias("n_flights"),
-        F.sum("n_delayed").cast("bigint").alias("n_delayed"),
-        (F.sum("sum_arr_delay") / F.sum("n_flights")).alias("avg_arr_delay"),
+    return delay_table(spark, out).read().select(
+        "flight_date", "origin", "n_flights", "n_delayed", (F.col("sum_arr_delay") / F.col("n_flights")).alias("avg_arr_delay")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tessera.plans import flight_tables as FT
 from tessera.plans import streams as ST
 from tessera.sources.flight_tables import merge_delivery
+from tessera.sources.merged_tables import MergedTable
 from tessera.streaming import jobs
 from tests.oracle import assert_matches, connect
 
@@ -137,3 +138,44 @@ def test_feed_of_refused_lines_gives_empty_tables(spark, scratch):
 def test_stream_reads_a_table_folder_by_uri(spark, scratch):
     _feed(spark, [(1, "a", 1, 7, "N1"), (2, "a", 1, 8, "N2")]).repartition(2).write.parquet(f"{scratch}/in/flight_lines.parquet")
     assert ST.streaming_flight_ingest(spark, f"file://{scratch}/in", state_dir=f"{scratch}/state").count() == 2
+
+
+def _stored_files(folder):
+    found = {}
+    for place, _, names in os.walk(folder):
+        found |= {os.path.join(place, n): os.stat(os.path.join(place, n)).st_mtime_ns for n in names if n.startswith("part-")}
+    return found
+
+
+def test_merge_rewrites_only_touched_months(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/t", "month int, code string, n bigint", ["month"])
+
+    def merged(rows, version=None):
+        new = spark.createDataFrame(rows, "month int, code string, n bigint")
+        table.merge(new, lambda both: both.groupBy("month", "code").agg(F.sum("n").alias("n")), version)
+        return sorted(tuple(r) for r in table.read().collect())
+
+    assert table.read().count() == 0
+    assert merged([]) == []
+    assert merged([(1, "a", 1), (2, "a", 5)]) == [(1, "a", 1), (2, "a", 5)]
+    before = _stored_files(f"{scratch}/t/rows")
+    assert merged([(2, "a", 1), (3, "b", 2)]) == [(1, "a", 1), (2, "a", 6), (3, "b", 2)]
+    after = _stored_files(f"{scratch}/t/rows")
+    assert before.items() <= after.items()  # the former month 2 stays until its slot is needed
+    for i in range(4):
+        merged([(2, "a", 1)])
+    assert len({os.path.dirname(f) for f in _stored_files(f"{scratch}/t/rows")}) == 4
+    assert merged([(2, "a", 1)], version=99)[1] == (2, "a", 11)
+    assert merged([(2, "a", 1)], version=99)[1] == (2, "a", 11)  # a batch that runs again
+
+
+def test_stopped_merge_leaves_the_last_version(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/t", "month int, n bigint", ["month"])
+    table.merge(spark.createDataFrame([(1, 1)], "month int, n bigint"), lambda rows: rows)
+    stop = F.raise_error(F.lit("stopped")).cast("bigint")
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(spark.createDataFrame([(1, 2)], "month int, n bigint"), lambda rows: rows.withColumn("n", stop))
+    assert [tuple(r) for r in table.read().collect()] == [(1, 1)]
+    # Rows that were written for a merge whose manifest is missing are not read.
+    spark.createDataFrame([(9,)], "n bigint").write.parquet(f"{scratch}/t/rows/slot=1/month=1")
+    assert [tuple(r) for r in table.read().collect()] == [(1, 1)]
