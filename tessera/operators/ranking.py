@@ -11,6 +11,7 @@ table, whose size is the number of partitions, is broadcast.
 from __future__ import annotations
 
 import uuid
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,3 +64,28 @@ def small_top_positions(df: DataFrame, order: list[Column], k: int, name: str =
     """
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
+
+
+def value_at_share(df: DataFrame, column: str, share: str, bins: int = 1000) -> float | None:
+    """The smallest value of ``column`` that at least ``share`` of the rows do not exceed.
+
+    ``share`` is a decimal text such as ``"0.99"``; values are finite.  The exact value is
+    closed in on without a sort: each pass counts the rows in ``bins`` equal ranges
+    and goes on with the range that holds the wanted place.  No rows give None.
+    """
+    part = Fraction(share)
+    low, high, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    wanted = -(-part.numerator * n // part.denominator)  # place in ascending order, from 1
+    while n and low < high:
+        place = F.floor((F.col(column) - low) / (high - low) * bins)
+        ranges = (
+            df.where(F.col(column).between(low, high)).groupBy(place.alias("place"))
+            .agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("n"))
+            .orderBy("place").collect()  # ``bins`` rows at most
+        )
+        for r in ranges:
+            if wanted <= r.n:
+                low, high = r.low, r.high
+                break
+            wanted -= r.n
+    return low

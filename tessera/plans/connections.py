@@ -16,7 +16,9 @@ from tessera.functions.labels import ATTACK_CATEGORY, CATEGORY_ID
 from tessera.operators import features as FT
 from tessera.operators import metrics as M
 from tessera.operators import models as ML
+from tessera.operators.novelty import distances_from_training
 from tessera.operators.partitioning import settled
+from tessera.operators.ranking import value_at_share
 from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import connections as src
 
@@ -94,6 +96,26 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return train, test
 
 
+def novel_attack_alarm(
+    spark: SparkSession, data_dir: str, k: int = 25, share: str = "0.99", report_dir: str | None = None
+) -> DataFrame:
+    """Per test connection: its distance from the training traffic, and whether that raises an alarm.
+
+    An alarm is a distance above that of ``share`` of the training connections.
+    """
+    feats = connection_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    base = report_dir or output_dir(spark, "novel_attack_alarm")
+    if feats.where("split = 'train'").isEmpty():
+        raise ValueError("there are no training connections to compare with")
+    measured = distances_from_training(feats, len(src.NUMERIC_FIELDS), k)
+    measured = write_and_read(measured.select("line_id", "split", "label", "distance"), f"{base}/distances")
+    feats.unpersist()
+    threshold = value_at_share(measured.where("split = 'train'"), "distance", share)
+    return measured.where("split = 'test'").select(
+        "line_id", "label", "distance", (F.col("distance") > threshold).alias("flagged")
+    )
+
+
 def forest_predict(spark: SparkSession, data_dir: str, n_trees: int = 10, max_depth: int = 10) -> DataFrame:
     """Fit a forest on training connections and predict every test connection."""
     train, test = _train_test(spark, data_dir)

@@ -1,7 +1,7 @@
-"""How punctual airlines are, cancelled and diverted flights included.
+"""How punctual airlines are, cancelled and diverted flights included, and which flights will be late.
 
 The flight parser refuses lines with ``NA`` in a time or delay, which cancelled
-and diverted flights carry; this job types only the fields that it needs.
+and diverted flights carry; the first job types only the fields that it needs.
 """
 
 from __future__ import annotations
@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lateness import LATE_MINUTES, late_arrival_chances
 from tessera.operators.rows import keep_rows
-from tessera.plans.flights import FLIGHTS_CTE, flight_lines
+from tessera.plans.flights import FLIGHTS_CTE, flight_lines, flights
 from tessera.sources.flight_tables import FLIGHT_KEY
 from tessera.sources.flights import FLIGHT_COLUMNS, N_FIELDS, split_fields
 
-#: Minutes after schedule from which an arrival is late.
-LATE_MINUTES = 15
 #: Why a flight was cancelled, by its code.
 CANCELLATION_CODES = {"A": "by_carrier", "B": "by_weather", "C": "by_nas", "D": "by_security"}
 
@@ -61,6 +60,11 @@ def carrier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))
 
 
+def predict_late_arrivals(spark: SparkSession, data_dir: str, test_year: int = 2008) -> DataFrame:
+    """For each flight from ``test_year`` on, the chance at take-off that it arrives late."""
+    return late_arrival_chances(flights(spark, data_dir, na="zero"), test_year)
+
+
 # The same result in plain SQL over a view ``flight_lines``.
 CARRIER_RELIABILITY_SQL = FLIGHTS_CTE + """
 , versions AS (
