@@ -29,6 +29,9 @@ LONG = 20
 #: First digits and lengths of payment cards.
 CARD = "^(4[0-9]{15}([0-9]{3})?|5[0-9]{15}|2[2-7][0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12}|35[0-9]{14}|6[0-9]{15,18})$"
 
+#: Matches in a block whose places are summed up together.
+BLOCK = 64
+
 #: Characters that the models tell apart; all others count as one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
 SIZE = len(ALPHABET) + 1
@@ -45,30 +48,34 @@ PRIOR = 10
 SAMPLE_DOCUMENTS = 10_000
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` is ``value``, computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
 def _spans(text: str, kind: str, pattern: str, group: int, least: int, test: str) -> str:
     """SQL for the array of ``start, rank, end, kind, value`` of one format's matches in ``text``.
 
     The text is cut at the matches; the lengths of what lies between and of the matches
-    add up to their places.  One pass over each, whatever their number.
+    add up to their places.  They are summed up by blocks first, since a list that
+    grows with each match would be copied each time.
     """
     rank = [*FORMATS, RANDOM].index(kind)
     quoted = "r'" + pattern.replace("'", r"\x27") + "'"
-    values = f"regexp_extract_all({text}, {quoted}, {group})"
-    whole = f"regexp_extract_all({text}, {quoted}, 0)"
-    start = "acc.at + length(x.`0`)"
-    empty = "cast(array() as array<struct<start: int, rank: int, end: int, kind: string, value: string>>)"
-    found = (
-        f"named_struct('start', {start}, 'rank', {rank}, 'end', {start} + length(x.`1`), 'kind', '{kind}', 'value', x.`2`)"
-    )
+    pieces = f"arrays_zip(split({text}, {quoted}, -1), regexp_extract_all({text}, {quoted}, 0), regexp_extract_all({text}, {quoted}, {group}))"
+    lengths = "transform(pieces, x -> length(x.`0`) + coalesce(length(x.`1`), 0))"
+    total = lambda numbers: f"aggregate({numbers}, 0, (a, n) -> a + n)"
+    block = lambda array: f"slice({array}, b * {BLOCK} + 1, {BLOCK})"
+    sums = f"transform(sequence(0, (size(lengths) - 1) div {BLOCK}), b -> {total(block('lengths'))})"
+    placed = f"transform({block('pieces')}, (x, i) -> struct(before + {total('slice(own, 1, i)')} + length(x.`0`) as start, x))"
+    of_block = _let("own", block("lengths"), _let("before", total("slice(sums, 1, b)"), placed))
+    starts = f"flatten(transform(sequence(0, size(sums) - 1), b -> {of_block}))"
+    found = _let("pieces", pieces, _let("lengths", lengths, _let("sums", sums, starts)))
     return f"""
-        case when {test.replace("{text}", text)} then aggregate(
-            arrays_zip(split({text}, {quoted}, -1), {whole}, {values}),
-            named_struct('at', 0, 'found', {empty}),
-            (acc, x) -> named_struct(
-                'at', {start} + coalesce(length(x.`1`), 0),
-                'found', if(coalesce(length(x.`2`) >= {least}, false), array_append(acc.found, {found}), acc.found)),
-            acc -> acc.found)
-        else {empty} end"""
+        case when {test.replace("{text}", text)} then transform(
+            filter({found}, s -> coalesce(length(s.x.`2`) >= {least}, false)),
+            s -> named_struct('start', s.start, 'rank', {rank}, 'end', s.start + length(s.x.`1`), 'kind', '{kind}', 'value', s.x.`2`))
+        else cast(array() as array<struct<start: int, rank: int, end: int, kind: string, value: string>>) end"""
 
 
 def known_secrets(docs: DataFrame) -> DataFrame:
@@ -149,8 +156,11 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     lettered = f"(c.value rlike '[A-Za-z]' or length(c.value) >= {LONG} and c.value rlike '[0-9]')"
     test = "{text} rlike " + f"r'{CANDIDATE}'"
     others = known.withColumn("candidates", F.expr(_spans("text", RANDOM, CANDIDATE, 0, 12, test)))
-    apart = f"""filter(candidates, c -> not exists(known, k -> k.start < c.end and c.start < k.end)
-        and if({lettered}, {is_random}, {is_card}))"""
+    # Keys and hexadecimal strings lie within a candidate; only assignments must be looked up by their place.
+    within = f"c.value rlike r'{FORMATS['access'][0]}|{FORMATS['hex'][0]}'"
+    apart = f"""element_at(transform(array(filter(known, k -> k.kind = 'assign')), assigned -> filter(candidates,
+        c -> not {within} and not exists(assigned, k -> k.start < c.end and c.start < k.end)
+        and if({lettered}, {is_random}, {is_card}))), 1)"""
     return others.select("doc_id", F.expr(f"array_sort(concat(known, {apart}))").alias("spans"))
 
 
