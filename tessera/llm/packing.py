@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from tessera.session import read_table
 
@@ -21,8 +22,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Strings of the vocabulary that are one token wherever they stand in a text.
 WHOLE_STRINGS = {"<|endoftext|>": 50256}
-#: So many partly filled windows stay open in a task before they are poured together.
-OPEN_WINDOWS = 256
+#: Partly filled windows that a task holds, 8 KB each; only beyond so many are they poured together early.
+OPEN_WINDOWS = 8192
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,6 +40,24 @@ def byte_bpe(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=WHOLE_STRINGS)
 
 
+@lru_cache(maxsize=1)
+def _patient_tokenizer(tokenizer_dir: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
+    """Ids of a whole text, with END_ID after them.
+
+    The fast encoder gives up on runs of about a million blanks; the slower one, with
+    the same vocabulary, takes any text.
+    """
+    try:
+        ids = byte_bpe(tokenizer_dir).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids = _patient_tokenizer(tokenizer_dir).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_ID).astype("<u4")
+
+
 class SumOfSquaresPacker:
     """Places pieces one by one so that partly filled windows stay spread over the fill levels.
 
@@ -128,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOK
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = byte_bpe(tokenizer_dir), SumOfSquaresPacker(size)
+        packer = SumOfSquaresPacker(size)
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(windows: Iterator[list[tuple]]) -> Iterator[tuple]:
@@ -148,9 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOK
         for part in batches:
             found: list[tuple] = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, END_ID).astype("<u4")
-                for piece in _pieces(doc_id, ids, size):
+                for piece in _pieces(doc_id, token_ids(text.as_py() or "", tokenizer_dir), size):
                     found.extend(rows(packer.place(piece)))
             yield batch(found)
         yield batch(list(rows(packer.close())))
