@@ -25,6 +25,13 @@ PART = 1_000_000
 UNDETERMINED = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    """Lower-case words with a letter; signs such as a raised two are not letters."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 _SPREAD = np.random.default_rng(7).integers(1, 1 << 62, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -196,7 +203,7 @@ def predict_language(text: Column, model: dict) -> Column:
 
         for i, text in enumerate(texts):
             for part in _parts(text or ""):
-                held.append((i, _WORD.findall(part.lower())))
+                held.append((i, _words(part)))
                 size += len(part)
                 if size >= PART:
                     flush()
@@ -238,7 +245,7 @@ def training_examples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> l
     texts = runs.where(r"run rlike r'\p{L}'").groupBy("lang", "hash").agg(F.min("run").alias("run"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("hash"), "hash"))
     kept = texts.withColumn("place", place).where(F.col("place") <= most).select("run", "lang").toLocalIterator()
-    found = ((_WORD.findall(row.run.lower())[:CHAIN], row.lang) for row in kept)
+    found = ((_words(row.run)[:CHAIN], row.lang) for row in kept)
     return sorted((words, language) for words, language in found if words)
 
 
@@ -247,13 +254,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     The driver trains on one short run of words from each of TRAINING_DOCUMENTS
     documents, shared evenly among the languages, at any size of the corpus; every word of every row is then labelled
-    where the row lies.  Without usable examples all texts are ``und``.
+    where the row lies.  Without usable examples all texts are ``und``.  Columns of
+    ``docs`` with the added names are replaced.
     """
     model = train(training_examples(labelled))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     # Otherwise the columns would be taken from two calls of the function.
-    return docs.withColumn("found", predict_language(F.col("text"), model)).select(
-        *(F.col(f"`{c}`") for c in docs.columns), "found.lang_pred", "found.score"
-    )
+    found = docs.select(F.struct(*columns).alias("row"), predict_language(F.col("text"), model).alias("found"))
+    return found.select("row.*", "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
