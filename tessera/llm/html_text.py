@@ -202,8 +202,15 @@ class Lines:
         self.prefix = ""
 
 
+#: Characters that the cells of a column are padded to at most.
+WIDEST = 120
+
+
 def _table(table: Element, depth: int) -> list[str]:
-    """Lines of a table: cells padded to their column's width, two spaces apart; captions above."""
+    """Lines of a table: cells padded to their column's width, two spaces apart; captions above.
+
+    No column is padded beyond WIDEST; a longer cell is shown in full and moves what follows it.
+    """
     captions, rows, todo = [], [], list(reversed(table.children))
     while todo:
         part = todo.pop()
@@ -228,7 +235,7 @@ def _table(table: Element, depth: int) -> list[str]:
         column = 0
         for lines, span in row:
             if span == 1:
-                widths[column] = max(widths.get(column, 0), *map(len, lines), 0)
+                widths[column] = max(widths.get(column, 0), *(min(len(line), WIDEST) for line in lines), 0)
             column += span
     out = captions
     for row in rows:
