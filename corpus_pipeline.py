@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.lines import drop_boilerplate
-from tessera.llm.mixing import TARGETS, labelled_documents, mix_to_targets, take_by_rate
+from tessera.llm.mixing import TARGETS, labelled_documents, repeat_to_targets
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import keep_quality
 from tessera.llm.scratch import Scratch
@@ -37,7 +37,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated as the mix of languages asks; none is given up."""
-    return take_by_rate(mix_to_targets(docs, labelled_documents(spark, sf_dir), TARGETS))
+    return repeat_to_targets(docs, labelled_documents(spark, sf_dir), TARGETS)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,14 +81,13 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
     removed = scratch.keep(removed, "removed")
     scratch.drop("lines")
     # Sorted and merged at any size: what is removed grows with the corpus.
-    joined = docs.join(removed.hint("merge"), docs["doc_id"].eqNullSafe(F.col("removed_from")), "left")
-    left = F.array_join(
-        F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains("removed_lines", _line_hash(line))), "\n"
-    )
-    text = F.when(F.col("removed_lines").isNull(), docs["text"]).otherwise(left)
+    joined = docs.join(removed.hint("merge"), docs["doc_id"].eqNullSafe(removed["removed_from"]), "left")
+    gone = removed["removed_lines"]
+    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(gone, _line_hash(line))), "\n")
+    text = F.when(gone.isNull(), docs["text"]).otherwise(left)
     result = {"text": text}
     if "n_chars" in docs.columns:
-        result["n_chars"] = F.when(F.col("removed_lines").isNull(), docs["n_chars"]).otherwise(F.length(left)).cast(docs.schema["n_chars"].dataType)
+        result["n_chars"] = F.when(gone.isNull(), docs["n_chars"]).otherwise(F.length(left)).cast(docs.schema["n_chars"].dataType)
     return joined.select(*(result.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns))
 
 

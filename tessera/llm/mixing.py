@@ -122,6 +122,17 @@ def fit_rates(scored: DataFrame, targets: list[float]) -> Column:
     return _rate(steps)
 
 
+def _mixed_rows(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], keep_text: bool) -> DataFrame:
+    """``row`` (the columns of ``docs``), ``n_tokens, posteriors, rate``: no column of ``docs`` can clash."""
+    domains = list(targets)
+    usable = labelled.where(F.col("domain").isin(domains))
+    columns = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != "text"]
+    packed = docs.select(F.struct(*columns).alias("row"), "text")
+    scored = with_posteriors(packed, word_weights(usable, domains)).drop("text")
+    stored = Scratch(docs.sparkSession, "mixing").keep(scored, "scored")
+    return stored.withColumn("rate", F.round(fit_rates(stored, list(targets.values())), 2))
+
+
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], keep_text: bool = True) -> DataFrame:
     """``docs`` (with ``text``) and how often each row should be used to meet ``targets``.
 
@@ -130,20 +141,23 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     ``rate``, a number from zero up, to two decimals.  Membership is soft: a document counts
     towards each domain by its posterior.  Texts without words, and all texts if
     nothing is labelled, get the posteriors of the labels' shares.  Repeated rows have
-    equal rates; an empty table gives no rows.
+    equal rates; an empty table gives no rows.  Columns of ``docs`` with the added
+    names are replaced.
     """
-    domains = list(targets)
-    usable = labelled.where(F.col("domain").isin(domains))
-    scored = with_posteriors(docs, word_weights(usable, domains))
-    stored = Scratch(docs.sparkSession, "mixing").keep(scored if keep_text else scored.drop("text"), "scored")
-    return stored.withColumn("rate", F.round(fit_rates(stored, list(targets.values())), 2))
+    added = ["n_tokens", "posteriors", "rate"]
+    kept = [c for c in docs.columns if c not in added and (keep_text or c != "text")]
+    return _mixed_rows(docs, labelled, targets, keep_text).select(*(F.col("row")[c].alias(c) for c in kept), *added)
 
 
-def take_by_rate(mixed: DataFrame) -> DataFrame:
-    """Rows of a mix, each as often as its rate says: a fraction is taken by a hash of ``doc_id`` and ``text``."""
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
+def repeat_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
+    """Rows of ``docs`` (with ``doc_id, text``), each as often as its rate in the mix says.
+
+    A fraction is taken by a hash of ``doc_id`` and ``text``.  All columns stay as they are.
+    """
+    mixed = _mixed_rows(docs, labelled, targets, keep_text=True)
+    chance = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / (1 << 20)
     times = F.floor(F.col("rate") + chance).cast("int")
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).drop("copy", "n_tokens", "posteriors", "rate")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")
 
 
 def labelled_documents(spark: SparkSession, data_dir: str, documents: int = TRAINING_DOCUMENTS) -> DataFrame:

@@ -160,11 +160,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     kept = Scratch(docs.sparkSession, "simhash-kept").keep(kept, "kept")
     # Sorted and merged at any size: the ids that stay grow with the corpus.
     ids = kept.withColumnRenamed("doc_id", "kept_id").hint("merge")
-    single = docs.join(ids.where("copies = 1"), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    single = docs.join(ids.where("copies = 1"), docs["doc_id"] == ids["kept_id"], "left_semi")
     result = single.union(docs.where(F.col("doc_id").isNull()))
     if kept.where("copies > 1").isEmpty():
         return result
-    repeated = docs.join(ids.where("copies > 1"), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    repeated = docs.join(ids.where("copies > 1"), docs["doc_id"] == ids["kept_id"], "left_semi")
     return result.union(repeated.dropDuplicates(["doc_id"]))
 
 
