@@ -1,7 +1,9 @@
-"""Scheduled flights on a time line, and the connections between them."""
+"""Scheduled flights on a time line, the connections between them, and journeys along them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,41 @@ def connection_counts(flights: DataFrame, shortest: int = SHORTEST_TRANSFER, lon
         F.count("*").alias("n_connections"),
         F.count_if(F.col("departed") - F.col("arrived") < shortest).alias("n_missed"),
     )
+
+
+def earliest_arrivals(
+    flights: DataFrame, source: str, start: int, store: Callable[[DataFrame, int], DataFrame], transfer: int = SHORTEST_TRANSFER
+) -> DataFrame:
+    """``code, arrives, n_flights, itinerary``: the earliest arrival at each airport that a journey from ``source`` reaches.
+
+    ``flights`` are those of :func:`scheduled_flights`; ``start`` is a minute of their time line.  Further
+    flights leave at least ``transfer`` minutes after the arrival before them, and none returns to ``source``.
+
+    Round k finds the airports that k flights reach earlier than fewer flights do.  Only
+    those found in the round before can lead to them, so a round joins the flights with a
+    few airports, and a hub's flights are reduced to one for each destination before the shuffle.
+    ``store`` keeps the airports of a round, whose number it is given, and returns them.
+    """
+    onward = flights.where((F.col("dest") != source) & (F.col("origin") != source))
+    first = flights.where((F.col("origin") == source) & (F.col("dest") != source) & (F.col("departs") >= start))
+    offers = first.select("dest", "arrives", F.array("line_id").alias("itinerary"))
+    held = None
+    n = 1
+    while True:
+        found = offers.groupBy("dest").agg(F.min(F.struct("arrives", "itinerary")).alias("f")).select(
+            F.col("dest").alias("code"), "f.arrives", F.lit(n).alias("n_flights"), "f.itinerary"
+        )
+        if held is not None:
+            # Of two offers for an airport the earlier counts; at the same time, the one of fewer flights.
+            found = held.unionByName(found).groupBy("code").agg(
+                F.min(F.struct("arrives", "n_flights", "itinerary")).alias("f")
+            ).select("code", "f.*")
+        held = store(found, n)
+        latest = held.where(F.col("n_flights") == n)
+        if latest.isEmpty():
+            return held
+        reached = latest.select(F.col("code").alias("origin"), (F.col("arrives") + transfer).alias("ready"), "itinerary")
+        offers = onward.join(reached, "origin").where(F.col("departs") >= F.col("ready")).select(
+            "dest", "arrives", F.concat("itinerary", F.array("line_id")).alias("itinerary")
+        )
+        n += 1

@@ -76,3 +76,21 @@ def sorted_words(counts: DataFrame) -> DataFrame:
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words with an int ``position``."""
     return small_top_positions(counts, frequency_order(), k)
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, n, line_nos``: how often each file holds a word, and on which lines.
+
+    ``lines`` has ``file_name, line_no, line``.  Tasks count and list their own lines before the
+    shuffle, so a common word arrives as one list from each task.
+    """
+    words = lines.select("file_name", "line_no", F.explode(normalized_words(F.col("line"))).alias("word"))
+    return words.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
+def find_word(index: DataFrame, word: str) -> DataFrame:
+    """``file_name, n, line_nos`` of the files that hold ``word``, in any case and with any punctuation."""
+    wanted = normalize_word(F.lit(word))
+    return index.where(F.col("word") == wanted).select("file_name", "n", "line_nos")

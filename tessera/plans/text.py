@@ -71,6 +71,16 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("estimate"))
 
 
+def word_index(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """For every word, the books (files) and lines that hold it, as a stored table.
+
+    The table is ordered by word, so that ``operators.words.find_word`` reads only the parts that may hold its word.
+    """
+    lines = read_lines(spark, data_dir, "text_lines").select("file_name", "line_no", "line")
+    ordered = W.word_index(lines).repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    return write_and_read(ordered, report_dir or output_dir(spark, "word_index"))
+
+
 def word_statistics(
     spark: SparkSession, data_dir: str, k: int = 10, report_dir: str | None = None
 ) -> DataFrame:
@@ -172,3 +182,11 @@ WITH words AS (
 )
 SELECT file_name, position, word, n, n_books, score FROM ranked WHERE position <= 10
 """
+WORD_INDEX_SQL = r"""
+WITH words AS (
+    SELECT file_name, line_no, regexp_replace(lower(unnest(string_split_regex(line, '[ \r\n]'))), '[^a-z]', '', 'g') AS word
+    FROM text_lines
+)
+SELECT word, file_name, count(*)::BIGINT AS n, list_sort(list(DISTINCT line_no::BIGINT)) AS line_nos
+FROM words WHERE word <> '' GROUP BY word, file_name
+"""

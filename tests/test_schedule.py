@@ -2,9 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 from tessera.operators import schedule as S
 from tessera.plans import schedule as P
+from tessera.plans.graph import busiest_from_routes, routes_of
+from tessera.session import write_and_read
 from tests.oracle import assert_matches, connect
 
 
@@ -47,3 +50,52 @@ def test_flights_on_the_time_line(spark):
     rows = [(i, *case, "A", "B", 0, 0) for i, case in enumerate(cases)] + [(99, *next(iter(cases)), "A", "B", 0, 0)]
     found = S.scheduled_flights(spark.createDataFrame(rows, columns)).collect()
     assert {r.line_id: (r.departs, r.arrives) for r in found} == {i: t for i, t in enumerate(cases.values()) if t}
+
+
+def _plain_arrivals(flights, source, start):
+    """Earliest arrival and fewest flights by airport, trying every flight after every number of flights."""
+    best = {}
+    before = {source: start - 30}
+    for n in range(1, len(flights) + 1):
+        after = dict(before)
+        for _, origin, dest, departs, arrives in flights:
+            if dest != source and origin in before and departs >= before[origin] + 30 and arrives < after.get(dest, 10 ** 9):
+                after[dest] = arrives
+                best[dest] = (arrives, n)
+        if after == before:
+            break
+        before = after
+    return best
+
+
+def test_earliest_arrivals_match_a_plain_search(spark, scratch):
+    chosen = random.Random(8)
+    # Some flights land before they leave, in an earlier time zone.
+    flights = [
+        (i, chosen.choice("ABCDEFGHIJ"), chosen.choice("ABCDEFGHIJ"), t, t + chosen.randrange(-60, 400))
+        for i, t in enumerate(chosen.randrange(0, 3000) for _ in range(150))
+    ]
+    frame = spark.createDataFrame(flights, "line_id bigint, origin string, dest string, departs bigint, arrives bigint")
+    by_id = {f[0]: f for f in flights}
+    for start in (0, 700, 5000):
+        folder = f"{scratch}/{start}"
+        found = S.earliest_arrivals(frame, "A", start, lambda df, n: write_and_read(df, f"{folder}/{n % 2}")).collect()
+        assert {r.code: (r.arrives, r.n_flights) for r in found} == _plain_arrivals(flights, "A", start)
+        for r in found:
+            place, ready = "A", start
+            for line_id in r.itinerary:
+                _, origin, dest, departs, arrives = by_id[line_id]
+                assert origin == place and departs >= ready and dest != "A"
+                place, ready = dest, arrives + 30
+            assert (place, ready - 30, len(r.itinerary)) == (r.code, r.arrives, r.n_flights)
+
+
+def test_journeys_of_the_tables_match_a_plain_search(spark, small_dir, odd_dir, scratch):
+    for i, folder in enumerate((small_dir, odd_dir)):
+        rows = P.earliest_arrivals(spark, folder, report_dir=f"{scratch}/{i}").collect()
+        flights = [tuple(r) for r in spark.read.parquet(f"{scratch}/{i}/schedule").collect()]
+        source = busiest_from_routes(routes_of(spark, folder))
+        start = datetime(2008, 1, 1)
+        want = _plain_arrivals(flights, source, int((start - datetime(1970, 1, 1)).total_seconds()) // 60)
+        texts = {code: (str(datetime(1970, 1, 1) + timedelta(minutes=t))[:16], n) for code, (t, n) in want.items()}
+        assert {r.code: (r.arrival, r.n_flights) for r in rows} == texts

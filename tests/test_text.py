@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tessera.operators import words as W
 from tessera.plans import text as T
@@ -24,6 +25,7 @@ def con(medium_dir):
         (T.top_words, T.TOP_WORDS_SQL),
         (T.word_statistics, T.WORD_STATISTICS_SQL),
         (T.book_keywords, T.BOOK_KEYWORDS_SQL),
+        (T.word_index, T.WORD_INDEX_SQL),
     ],
 )
 def test_text_queries_match_sql(spark, medium_dir, con, query, sql):
@@ -65,3 +67,16 @@ def test_approx_vocabulary_within_five_percent(spark, medium_dir):
     est = T.approx_vocabulary_size(spark, medium_dir).first().estimate
     exact = T.vocabulary_size(spark, medium_dir).first().n
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_word_lookup_in_the_stored_index(spark, scratch):
+    rows = [("a", 1, "The cat, the CAT"), ("a", 1, "cat"), ("a", 3, "Cat's"), ("b", 9, "ca-t"), ("b", 10, None), ("b", 2, "a cat")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    W.word_index(lines).write.parquet(f"{scratch}/index")
+    stored = spark.read.parquet(f"{scratch}/index")
+    assert {tuple(r) for r in W.find_word(stored, "Cat!").select("file_name", "n", F.concat_ws(" ", "line_nos")).collect()} == {
+        ("a", 3, "1"), ("b", 2, "2 9")
+    }
+    assert W.find_word(stored, "dog").count() == 0
+    plan = W.find_word(stored, "cat")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(word,cat)" in plan
