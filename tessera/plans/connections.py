@@ -19,12 +19,15 @@ from tessera.operators import models as ML
 from tessera.operators.novelty import distances_from_training
 from tessera.operators.partitioning import settled
 from tessera.operators.ranking import value_at_share
+from tessera.operators.signatures import category_signatures
 from tessera.session import output_dir, read_lines, read_table, write_and_read
 from tessera.sources import connections as src
 
 
 # Attack categories a model predicts: normal, dos, u2r, r2l, probe.
 N_CLASSES = 5
+# Fields with few values, which attack signatures are made of.
+SYMBOLIC_FIELDS = [*src.CATEGORICAL_FIELDS, "land", "logged_in", "is_host_login", "is_guest_login"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,13 @@ def attack_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("split", "category", "class_id", "n")
 
 
+def attack_signatures(spark: SparkSession, data_dir: str, min_support: float = 0.05, min_confidence: float = 0.95) -> DataFrame:
+    """The shortest combinations of symbolic field values that nearly always mean one category of training traffic."""
+    conns = FT.with_categories(read_connections(spark, data_dir).where(F.col("split") == "train"))
+    found = category_signatures(conns.select("category", *SYMBOLIC_FIELDS), SYMBOLIC_FIELDS, min_support, min_confidence)
+    return found.select("category", *(f"signature.{f}" for f in SYMBOLIC_FIELDS), "n", "n_matching", "support", "confidence")
+
+
 def _dictionary(conns: DataFrame) -> DataFrame:
     return FT.category_dictionary(conns.where(F.col("split") == "train"), src.CATEGORICAL_FIELDS)
 
