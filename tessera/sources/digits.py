@@ -7,11 +7,8 @@ names the reason a line is quarantined.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.functions.numbers import DECIMAL_PATTERN
 from tessera.operators.rows import keep_rows
@@ -84,20 +81,14 @@ def rejected_digit_lines(lines: DataFrame, n_features: int = N_FEATURES) -> Data
     return refused.select("line_id", "line", F.col("status").alias("reason"))
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _scatter(size: pd.Series, indices: pd.Series, values: pd.Series) -> pd.Series:
-    out = []
-    for n, idx, val in zip(size, indices, values):
-        dense = np.zeros(int(n))
-        dense[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
-        out.append(dense)
-    return pd.Series(out)
-
-
 def dense_features(digits: DataFrame) -> DataFrame:
-    """Adds ``features array<double>`` of length ``size`` from the sparse arrays.
+    """Adds ``features array<double>`` of length ``size`` from the sparse arrays, whose indices ascend.
 
-    Spark SQL has no positional array update, and a per-position lookup costs
-    ``size x non-zeros`` per row; the Arrow-batched scatter is linear.
+    Each value follows the zeros between it and the value before it, so the work is linear
+    in ``size`` and needs no Python.
     """
-    return digits.withColumn("features", _scatter("size", "indices", "values"))
+    before = F.concat(F.array(F.lit(-1)), F.col("indices"))
+    zeros = F.zip_with("indices", F.slice(before, 1, F.size("indices")), lambda i, last: F.array_repeat(F.lit(0.0), i - last - 1))
+    runs = F.zip_with(zeros, "values", lambda gap, value: F.concat(gap, F.array(value)))
+    rest = F.array_repeat(F.lit(0.0), F.col("size") - 1 - F.element_at(before, -1))
+    return digits.withColumn("features", F.concat(F.flatten(runs), rest))

@@ -73,3 +73,11 @@ def test_tree_sweeps_obey_their_laws(spark, medium_dir, sweep):
     for r in rows:
         assert r.error + r.accuracy == pytest.approx(1)
         assert r.accuracy > max(map(labels.count, set(labels))) / len(labels)
+
+
+def test_dense_features_are_made_without_python(spark):
+    rows = [([], []), ([5], [2.0]), ([0, 1, 4], [1.0, 0.0, -3.5])]
+    digits = spark.createDataFrame(rows, "indices array<int>, values array<double>").selectExpr("6 as size", "*")
+    dense = src.dense_features(digits)
+    assert [r.features for r in dense.collect()] == [[0.0] * 6, [0.0] * 5 + [2.0], [1.0, 0.0, 0.0, 0.0, -3.5, 0.0]]
+    assert "EvalPython" not in dense._jdf.queryExecution().executedPlan().toString()
