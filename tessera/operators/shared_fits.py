@@ -22,6 +22,9 @@ MAX_ITER = 20
 #: Rounds of parallel seeding, and points that each adds to a dataset's candidates.
 SEED_ROUNDS, SEED_POINTS = 3, 100
 
+#: Points whose distances to all centres are held at once.
+POINTS_AT_ONCE = 1_000
+
 #: Assigns points (n rows of x, y) to centres: ``(fit, centre of each point, squared distance of each point)``.
 Assignment = Callable[[str, np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
@@ -30,6 +33,16 @@ def squared_distances(xy: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (xy[:, None, 0] - centres[None, :, 0]) ** 2 + (xy[:, None, 1] - centres[None, :, 1]) ** 2
 
 
+def nearest(xy: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the nearest centre of each point, ties to the lower, and the squared distance to it."""
+    number, distance = np.zeros(len(xy), np.int64), np.zeros(len(xy))
+    for start in range(0, len(xy), POINTS_AT_ONCE):
+        some = slice(start, start + POINTS_AT_ONCE)
+        distances = squared_distances(xy[some], centres)
+        number[some], distance[some] = distances.argmin(axis=1), distances.min(axis=1)
+    return number, distance
+
+
 def totals(points: DataFrame, assign: Assignment) -> dict[tuple[str, int, int], np.ndarray]:
     """``count, sum of x, sum of y, cost`` of the points at each ``(dataset, fit, centre)``, in one pass."""
 
@@ -65,8 +78,7 @@ def nearest_of(fits: dict[str, dict[int, np.ndarray]]) -> Assignment:
 
     def assign(dataset: str, xy: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for fit, centres in fits.get(dataset, {}).items():
-            distances = squared_distances(xy, centres)
-            yield fit, distances.argmin(axis=1), distances.min(axis=1)
+            yield fit, *nearest(xy, centres)
 
     return assign
 
@@ -87,7 +99,7 @@ def _seed_candidates(points: DataFrame, n_points: int) -> dict[str, np.ndarray]:
             out = np.zeros(len(x))
             for name in dataset.unique():
                 own = (dataset == name).to_numpy()
-                out[own] = squared_distances(np.column_stack([x[own], y[own]]), found[name]).min(axis=1)
+                out[own] = nearest(np.column_stack([x[own], y[own]]), found[name])[1]
             return pd.Series(out)
 
         chance = (F.pmod(F.xxhash64(F.lit(SEED + turn), "line_id"), F.lit(2**40)) + 1) / (2.0**40 + 1)

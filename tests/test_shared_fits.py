@@ -1,6 +1,7 @@
 """K-means fits that share their passes over the points."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,3 +54,15 @@ def test_whole_curves(spark, small_dir, scratch):
     sse = {(r.dataset, r.k): r.sse for r in curve}
     assert all(sse[d, k] <= sse[d, k - 1] + 1e-9 for d, k in sse if k > 2)
     assert P.kmeans_elbow(spark, small_dir, report_dir=f"{scratch}/k").count() == len(curve)
+
+
+def test_distances_of_many_points_take_little_memory():
+    numbers = np.random.default_rng(0)
+    xy, centres = numbers.uniform(size=(50_001, 2)), numbers.uniform(size=(300, 2))
+    tracemalloc.start()
+    (fit, centre, cost), = SF.nearest_of({"a": {7: centres}})("a", xy)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert fit == 7 and peak < 20e6  # all distances at once are 120 MB
+    whole = SF.squared_distances(xy[-1500:], centres)
+    assert (centre[-1500:] == whole.argmin(axis=1)).all() and (cost[-1500:] == whole.min(axis=1)).all()
