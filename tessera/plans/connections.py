@@ -26,6 +26,8 @@ from tessera.sources import connections as src
 
 # Attack categories a model predicts: normal, dos, u2r, r2l, probe.
 N_CLASSES = 5
+# Training connections that one partition can hold: a row has 38 numbers.
+MOST_ROWS = 500_000
 # Fields with few values, which attack signatures are made of.
 SYMBOLIC_FIELDS = [*src.CATEGORICAL_FIELDS, "land", "logged_in", "is_host_login", "is_guest_login"]
 
@@ -99,7 +101,7 @@ def connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = ML.as_vectors(connection_features(spark, data_dir))
-    train = ML.with_classes(settled(feats.where(F.col("split") == "train"), "line_id"), N_CLASSES).persist(
+    train = ML.with_classes(settled(feats.where(F.col("split") == "train"), "line_id", MOST_ROWS), N_CLASSES).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     test = ML.spread(feats.where(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
