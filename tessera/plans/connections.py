@@ -162,7 +162,9 @@ def intrusion_forest_report(
 ) -> DataFrame:
     """Final forest: per-class counts and metrics on test data, plus a summary table."""
     train, test = _train_test(spark, data_dir)
-    preds = ML.predictions(ML.forest(n_trees, max_depth).fit(train), test).persist(StorageLevel.MEMORY_AND_DISK)
+    # Deep trees: each row's node is kept from level to level, instead of found again from the root.
+    forest = ML.forest(n_trees, max_depth).setCacheNodeIds(True).setCheckpointInterval(-1)
+    preds = ML.predictions(forest.fit(train), test).persist(StorageLevel.MEMORY_AND_DISK)
     table = M.class_table(preds).select(
         F.col("label").cast("int").alias("class_id"), "support", "predicted", "tp", "precision", "recall", "fpr", "f1"
     )

@@ -107,3 +107,10 @@ def test_forest_reports_obey_their_laws(spark, small_dir):
         assert r.error + r.accuracy == pytest.approx(1) and r.accuracy > commonest
     table = C.intrusion_forest_report(spark, small_dir, n_trees=4, max_depth=6).collect()
     assert sum(r.support for r in table) == sum(r.predicted for r in table) == len(labels)
+
+
+def test_deep_forest_keeps_the_nodes_of_rows_between_levels(spark, small_dir, monkeypatch):
+    models, predictions = [], C.ML.predictions
+    monkeypatch.setattr(C.ML, "predictions", lambda model, test: models.append(model) or predictions(model, test))
+    table = C.intrusion_forest_report(spark, small_dir, n_trees=2, max_depth=4).collect()
+    assert table and models[0].getOrDefault("cacheNodeIds")
